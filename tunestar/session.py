@@ -19,10 +19,11 @@ RECOMMENDED_CONF = {
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  app_name: str = "tunestar") -> SparkSession:
-    """Create or reuse a session with the recommended settings."""
+                  app_name: str = "tunestar", driver_memory: str = "8g") -> SparkSession:
+    """Create or reuse a local session with the recommended settings."""
     builder = (SparkSession.builder.master(master).appName(app_name)
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+               .config("spark.driver.memory", driver_memory)
                .config("spark.ui.enabled", "false"))
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
