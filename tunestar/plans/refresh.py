@@ -183,12 +183,6 @@ def _next_ids(new_keys: DataFrame, key: str, name: str, start: F.Column | int) -
         Window.orderBy(key))).cast("bigint"))
 
 
-def _read_or_empty(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
-    if path_exists(spark, path):
-        return spark.read.parquet(path)
-    return spark.createDataFrame([], like.schema)
-
-
 def incremental_monthly_refresh(spark: SparkSession, data_dir: str,
                                 state_dir: str | None = None,
                                 max_months: int | None = None) -> DataFrame:
@@ -207,9 +201,11 @@ def incremental_monthly_refresh(spark: SparkSession, data_dir: str,
     invoice = store.invoice.where(F.col("invoice_date").isNotNull()).withColumn(
         "load_month", F.date_format("invoice_date", "yyyy-MM"))
     progress_path = f"{state}/progress"
-    done = set()
+    done: dict[str, tuple[int, int]] = {}
     if path_exists(spark, progress_path):
-        done = {r.load_month for r in spark.read.parquet(progress_path).collect()}
+        # One row per finished month, with the largest date and time keys given so far.
+        done = {r.load_month: (r.max_date_id, r.max_time_id)
+                for r in spark.read.parquet(progress_path).collect()}
     # The month list is bounded by the calendar span, not by the data size.
     months = sorted(r.load_month for r in invoice.select("load_month").distinct().collect())
     if not path_exists(spark, f"{state}/dim_track"):
@@ -227,10 +223,13 @@ def incremental_monthly_refresh(spark: SparkSession, data_dir: str,
                 continue
             if max_months is not None and applied >= max_months:
                 break
-            _apply_month(spark, store, invoice, dim_track, month, done, state)
-            spark.createDataFrame([(month,)], "load_month string").write.mode("append") \
-                .parquet(progress_path)
-            done.add(month)
+            date_start = max((d for d, _ in done.values()), default=0)
+            time_start = max((t for _, t in done.values()), default=0)
+            keys = _apply_month(spark, store, invoice, dim_track, month, sorted(done), state,
+                                date_start, time_start)
+            spark.createDataFrame([(month, *keys)], "load_month string, max_date_id bigint, "
+                                  "max_time_id bigint").write.mode("append").parquet(progress_path)
+            done[month] = keys
             applied += 1
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
@@ -247,46 +246,53 @@ def incremental_monthly_refresh(spark: SparkSession, data_dir: str,
     return reduce(lambda a, b: a.unionByName(b), counts)
 
 
-def _apply_month(spark: SparkSession, store: Store, invoice: DataFrame, dim_track: DataFrame,
-                 month: str, done: set[str], state: str) -> None:
-    inv = invoice.where(F.col("load_month") == month).drop("load_month")
-    finished = sorted(done)
+def _write_month(df: DataFrame, path: str, month: str) -> None:
+    (df.withColumn("load_month", F.lit(month)).write.mode("overwrite")
+     .partitionBy("load_month").parquet(path))
 
-    def finished_rows(name: str, like: DataFrame) -> DataFrame:
-        df = _read_or_empty(spark, f"{state}/{name}", like.withColumn("load_month", F.lit("")))
-        return df.where(F.col("load_month").isin(finished)) if finished else df.limit(0)
 
+def _apply_month(spark: SparkSession, store: Store, invoice: DataFrame, dim_track: DataFrame,
+                 month: str, finished: list[str], state: str, date_start: int,
+                 time_start: int) -> tuple[int, int]:
+    """Write one month's partitions; return the largest date and time keys after it.
+
+    Tables whose month rows depend only on the month's invoices are written
+    straight into their partition. New clock times depend on the times of
+    finished months, so they go through a copy made for this run before
+    reaching the time table, which is never read and written by one job.
+    """
+    inv = invoice.where(F.col("load_month") == month).drop("load_month")
     dates = build_dim_date(inv)
-    old_dates = finished_rows("dim_date", dates)
-    date_start = old_dates.agg(F.coalesce(F.max("date_id"), F.lit(0))).first()[0]
     new_dates = _next_ids(dates.drop("date_id"), "full_date", "date_id", date_start) \
         .select(*dates.columns)
+    for name, df in (("dim_date", new_dates), ("dim_invoice", build_dim_invoice(inv)),
+                     ("dim_address", build_dim_address(inv))):
+        _write_month(df, f"{state}/{name}", month)
+    month_rows = {n: spark.read.parquet(f"{state}/{n}").where(F.col("load_month") == month)
+                  .drop("load_month") for n in ("dim_date", "dim_invoice", "dim_address")}
     times = build_dim_time(inv)
-    old_times = finished_rows("dim_time", times)
-    time_start = old_times.agg(F.coalesce(F.max("time_id"), F.lit(0))).first()[0]
+    time_path = f"{state}/dim_time"
+    old_times = (spark.read.parquet(time_path).where(F.col("load_month").isin(finished))
+                 .drop("load_month") if finished and path_exists(spark, time_path)
+                 else spark.createDataFrame([], times.schema))
     fresh = times.drop("time_id").join(old_times.select("time_of_day"), "time_of_day",
                                        "left_anti")
     new_times = _next_ids(fresh, "time_of_day", "time_id", time_start).select(*times.columns)
-    dim_invoice = build_dim_invoice(inv)
-    dim_address = build_dim_address(inv)
-    frames = {"dim_date": new_dates, "dim_time": new_times, "dim_invoice": dim_invoice,
-              "dim_address": dim_address}
     run_dir = f"{state}/month-runs/{uuid.uuid4().hex}"
     try:
-        for name, df in frames.items():
-            df.write.mode("overwrite").parquet(f"{run_dir}/{name}")
-        staged = {n: spark.read.parquet(f"{run_dir}/{n}") for n in frames}
-        all_times = old_times.drop("load_month").unionByName(staged["dim_time"])
+        new_times.write.mode("overwrite").parquet(run_dir)
+        staged_times = spark.read.parquet(run_dir)
+        _write_month(staged_times, time_path, month)
         lines = store.invoice_line.join(inv.select("invoice_id").distinct(), "invoice_id",
                                         "left_semi")
-        fact = build_fact(lines, staged["dim_invoice"], staged["dim_address"], dim_track,
-                          staged["dim_date"], all_times)
-        fact.write.mode("overwrite").parquet(f"{run_dir}/fact_invoice_line")
-        for name in [*frames, "fact_invoice_line"]:
-            (spark.read.parquet(f"{run_dir}/{name}").withColumn("load_month", F.lit(month))
-             .write.mode("overwrite").partitionBy("load_month").parquet(f"{state}/{name}"))
+        fact = build_fact(lines, month_rows["dim_invoice"], month_rows["dim_address"], dim_track,
+                          month_rows["dim_date"], old_times.unionByName(staged_times))
+        _write_month(fact, f"{state}/fact_invoice_line", month)
+        added_times = staged_times.count()
     finally:
         remove_own_folder(spark, run_dir)
+    added_dates = month_rows["dim_date"].count()
+    return date_start + added_dates, time_start + added_times
 
 
 def merge_invoice_lines(spark: SparkSession, data_dir: str, fact_path: str,
