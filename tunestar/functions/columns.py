@@ -89,3 +89,28 @@ def exact_mean(c: Column) -> Column:
     order rows arrive in; nulls are ignored and an all-null group gives null.
     """
     return F.sum(c).cast("double") / F.count(c)
+
+
+# Month number (1-12) to its English name.
+MONTH_LABELS = {1: "January", 2: "February", 3: "March", 4: "April", 5: "May", 6: "June",
+                7: "July", 8: "August", 9: "September", 10: "October", 11: "November",
+                12: "December"}
+
+# The legacy weekday labels: weekday number counted from Sunday = 0, plus one,
+# named from Monday. Every name comes out one day late.
+LEGACY_WEEKDAY_LABELS = {1: "Monday", 2: "Tuesday", 3: "Wednesday", 4: "Thursday",
+                         5: "Friday", 6: "Saturday", 7: "Sunday"}
+
+
+def day_of_week(ts: Column) -> Column:
+    """Weekday number 0-6 with Sunday = 0."""
+    return (F.dayofweek(ts) - 1).cast("bigint")
+
+
+def label_codes(code: Column, mapping: dict) -> Column:
+    """The label of each code in ``mapping``; codes outside it (and null) give null."""
+    out = None
+    for key, label in mapping.items():
+        out = (F.when(code == key, label) if out is None
+               else out.when(code == key, label))
+    return out
