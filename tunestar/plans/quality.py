@@ -76,10 +76,12 @@ def data_quality_summary(store: Store) -> DataFrame:
             F.count(F.lit(1)).alias("row_count"),
             F.count_if(any_null(REQUIRED_COLUMNS[t])).alias("missing_rows"),
             F.count_if(any_too_long(limits)).alias("long_rows"),
-            F.count_if(F.col(orphan)).alias("orphan_rows"))
-        distinct_rows = base.distinct().agg(F.count(F.lit(1)).alias("distinct_rows"))
-        frames.append(stats.withColumn("table_name", F.lit(t))
-                      .join(distinct_rows.withColumn("table_name", F.lit(t)), "table_name"))
+            F.count_if(F.col(orphan)).alias("orphan_rows"),
+            # Exact repeats: the one distinct aggregate shuffles on the whole row,
+            # the same work as distinct(), inside the same pass over the table.
+            F.count_distinct(F.struct(*[F.col(c) for c in base.columns]))
+            .alias("distinct_rows"))
+        frames.append(stats.withColumn("table_name", F.lit(t)))
     return (_union(frames).join(keys, "table_name", "left")
             .select("table_name", F.col("row_count").cast("bigint"),
                     (F.col("row_count") - F.col("distinct_rows")).cast("bigint")
