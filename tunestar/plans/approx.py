@@ -63,14 +63,13 @@ def approx_heavy_hitter_tracks(store: Store, share: float = HEAVY_SHARE) -> Data
     """Tracks holding at least ``share`` of all lines, with their line counts.
 
     Counts per track are partially aggregated in every task before the
-    shuffle, so the hot track costs one row per task; the total is a global
-    aggregate joined back as a single row.
+    shuffle, so the hot track costs one row per task; the total line count is
+    one global aggregate, applied to the filter as a constant.
     """
     lines = store.invoice_line.where(F.col("track_id").isNotNull())
     per_track = lines.groupBy("track_id").agg(F.count(F.lit(1)).alias("n"))
-    total = lines.agg(F.count(F.lit(1)).alias("total")).withColumn("__one", F.lit(1))
-    return (per_track.withColumn("__one", F.lit(1)).join(F.broadcast(total), "__one")
-            .where(F.col("n") >= F.col("total") * F.lit(share))
+    total = lines.count()
+    return (per_track.where(F.col("n") >= F.lit(total) * F.lit(share))
             .select("track_id", F.col("n").cast("double").alias("lines_est")))
 
 
