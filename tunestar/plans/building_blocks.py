@@ -20,6 +20,7 @@ from tunestar.operators.keys import gap_free_key, top_k
 from tunestar.plans.star import build_dim_date, build_dim_time, build_star, star_sql
 from tunestar.sources.tables import Store
 
+
 def _ts() -> F.Column:
     return F.col("invoice_date")
 
