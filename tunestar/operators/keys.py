@@ -26,17 +26,21 @@ def gap_free_key(df: DataFrame, order_by: Sequence[Column | str], bucket: Column
     broadcast is bounded.
     """
     bcol = "__key_bucket"
-    with_bucket = df.withColumn(bcol, bucket)
-    counts = with_bucket.groupBy(bcol).agg(F.count(F.lit(1)).alias("__n"))
+    local = Window.partitionBy(bcol).orderBy(*order_by)
+    numbered = df.withColumn(bcol, bucket).withColumn("__local", F.row_number().over(local))
+    # Bucket sizes come from the numbered rows themselves, so both branches
+    # share one shuffle of the input (Spark reuses the identical exchange).
+    counts = numbered.groupBy(bcol).agg(F.max("__local").alias("__n"))
     offsets = counts.select(
         bcol,
         (F.sum("__n").over(Window.orderBy(bcol).rowsBetween(Window.unboundedPreceding, -1)))
         .alias("__offset"),
     ).fillna(0, subset=["__offset"])
-    local = Window.partitionBy(bcol).orderBy(*order_by)
-    return (with_bucket
-            .withColumn("__local", F.row_number().over(local))
-            .join(F.broadcast(offsets), bcol)
+    # A left join infers no extra filter on the numbered side, which keeps its
+    # plan identical to the counting branch so the exchange is reused; every
+    # bucket has an offset row.
+    return (numbered
+            .join(F.broadcast(offsets), bcol, "left")
             .withColumn(name, (F.col("__offset") + F.col("__local")).cast("bigint"))
             .drop(bcol, "__local", "__offset"))
 
