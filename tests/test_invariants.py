@@ -11,7 +11,7 @@ from tests.test_oracles import CASES
 from tunestar.functions.columns import (
     am_pm, day_of_week, hour_12, iso_week, time_of_day, weekday_name,
 )
-from tunestar.plans import building_blocks, reports, star
+from tunestar.plans import approx, building_blocks, reports, star
 from tunestar.plans.star import build_star
 from tunestar.sources.tables import Store
 
@@ -83,7 +83,12 @@ FORBIDDEN = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython",
 PLANNED = {**{name: job for name, (job, _) in CASES.items()},
            "join_star": building_blocks.join_star_job,
            "surrogate_key_bucketed": building_blocks.surrogate_key_bucketed_job,
-           "group_sum_product": building_blocks.group_sum_product_job}
+           "group_sum_product": building_blocks.group_sum_product_job,
+           "approx_monthly_active_customers": approx.approx_monthly_active_customers_job,
+           "approx_distinct_tracks_by_country": approx.approx_distinct_tracks_by_country_job,
+           "approx_invoice_total_quantiles": approx.approx_invoice_total_quantiles_job,
+           "approx_heavy_hitter_tracks": approx.approx_heavy_hitter_tracks_job,
+           "approx_country_revenue_by_sample": approx.approx_country_revenue_by_sample_job}
 
 
 @pytest.mark.parametrize("name", sorted(PLANNED))
