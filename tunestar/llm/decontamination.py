@@ -81,14 +81,13 @@ def index_items(items: list[tuple[int, str]]) -> Seeds:
 def rare_seeds(documents: DataFrame, seeds: Seeds) -> Seeds:
     """The seeds that are rarest in the documents, chosen for each item, ties included."""
     spark = documents.sparkSession
-    shared = spark.sparkContext.broadcast(seeds)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        distinct = np.unique(shared.value.keys)
+        distinct = np.unique(seeds.keys)
         counts = np.zeros(len(distinct), np.int64)
         for batch in batches:
             for text in batch["text"]:
-                keys = shared.value.text_keys(words_of(text))
+                keys = seeds.text_keys(words_of(text))
                 keys = keys[keys >= 0]
                 at = np.minimum(np.searchsorted(distinct, keys), len(distinct) - 1)
                 np.add.at(counts, at[distinct[at] == keys], 1)
@@ -170,14 +169,13 @@ def _align_together(passages: list[list[str]], items: list[list[str]]) -> tuple[
     return best >> 32, best & 0xFFFFFFFF, end
 
 
-def _passages(text: Column, seeds: Seeds, spark: SparkSession) -> Column:
-    shared = spark.sparkContext.broadcast(seeds)
+def _passages(text: Column, seeds: Seeds) -> Column:
 
     @F.pandas_udf("array<struct<item: long, from: int, to: int, passage: string>>")
     def cut(texts: pd.Series) -> pd.Series:
         found = []
         for text in texts:
-            places = find_passages(text, shared.value)
+            places = find_passages(text, seeds)
             # Lower-casing may change a text's length, so spans come from the text as it is.
             spans = [m.span() for m in _WORD.finditer(text)] if places else []
             found.append([{"item": item, "from": spans[a][0], "to": spans[b - 1][1], "passage": text[spans[a][0]:spans[b - 1][1]]}
@@ -187,8 +185,7 @@ def _passages(text: Column, seeds: Seeds, spark: SparkSession) -> Column:
     return cut(text)
 
 
-@F.pandas_udf("score double, start int, end int")
-def _scored(passages: pd.Series, items: pd.Series) -> pd.DataFrame:
+def _score(passages: pd.Series, items: pd.Series) -> pd.DataFrame:
     item_words = [words_of(text) for text in items]
     score, first, end = align([words_of(text) for text in passages], item_words)
     spans = []
@@ -212,7 +209,6 @@ def leaked_items(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     case doesn't count. Items of fewer than three words and null texts are never
     found. Repeated rows, of documents or items, give repeated rows; ids may be null.
     """
-    spark = documents.sparkSession
     items = stored(benchmark.select("item_id", "text", F.monotonically_increasing_id().alias("item")), "items")
     words = items.agg(F.sum(F.size(F.split("text", r"\W+")))).first()[0] or 0
     blocks = -(-words // BLOCK_WORDS)
@@ -222,15 +218,16 @@ def leaked_items(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
         seeds = index_items(listed)
         if len(seeds.keys):
             found.append(documents.select(
-                "doc_id", F.explode(_passages(F.col("text"), rare_seeds(documents, seeds), spark)).alias("found"))
+                "doc_id", F.explode(_passages(F.col("text"), rare_seeds(documents, seeds))).alias("found"))
                 .select("doc_id", "found.*"))
     passages = found[0] if found else documents.select(
         "doc_id", *(F.lit(0).cast(kind).alias(name) for name, kind in
                     (("item", "long"), ("from", "int"), ("to", "int"), ("passage", "string")))).limit(0)
     for more in found[1:]:
         passages = passages.unionByName(more)
+    score = F.pandas_udf(_score, "score double, start int, end int")
     scored = (passages.join(items, "item")
-              .select("doc_id", "item_id", "from", _scored("passage", "text").alias("aligned")))
+              .select("doc_id", "item_id", "from", score("passage", "text").alias("aligned")))
     return scored.where(F.col("aligned.score") >= LEAST_SCORE).select(
         "doc_id", "item_id", "aligned.score", (F.col("from") + F.col("aligned.start")).alias("start"),
         (F.col("from") + F.col("aligned.end")).alias("end"))
