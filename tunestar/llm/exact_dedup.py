@@ -17,8 +17,12 @@ from tunestar.llm.storage import stored
 from tunestar.session import work_dir
 from tunestar.sources.tables import table_path
 
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+# State lies on disk. Each partition of it would reserve some megabytes there ahead of use.
+STATE_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 # Rows of one digest are compared in this many parts, so that a text copied very
 # often does not land in one task.
 PARTS = 32
@@ -54,14 +58,19 @@ def digest_groups(spark: SparkSession, path: str, state_dir: str,
         # A batch that is run again after a failure replaces what it wrote.
         batch.write.mode("overwrite").parquet(f"{state_dir}/groups/batch={number}")
 
-    before = spark.conf.get(STATE_STORE)
-    spark.conf.set(STATE_STORE, ROCKSDB)
+    before = {key: spark.conf.get(key, None) for key in STATE_CONF}
+    for key, value in STATE_CONF.items():
+        spark.conf.set(key, value)
     try:
         query = (changed.writeStream.outputMode("update").foreachBatch(save)
                  .option("checkpointLocation", f"{state_dir}/progress").trigger(availableNow=True).start())
         query.awaitTermination()
     finally:
-        spark.conf.set(STATE_STORE, before)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
     # Copies only ever grow, so a digest's latest entry is its largest.
     return (spark.read.schema(changed.schema).parquet(f"{state_dir}/groups/batch=*")
             .groupBy("digest").agg(F.max(F.struct("copies", "stays")).alias("latest"))
