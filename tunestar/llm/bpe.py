@@ -26,6 +26,11 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 # How byte-level BPE files of this family cut text into words.
 WORDS = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
          r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
+# Transitions and words that a task keeps at most; a full table starts anew.
+MOST_ARCS = 400_000
+MOST_WORDS = 300_000
+# Rows whose results are sent back together.
+_ROWS = 500
 _NEVER = 1 << 60
 _START = -1
 
@@ -36,7 +41,7 @@ class TokenAutomaton:
     All gadgets together would make an arc for nearly every pair of tokens. An arc
     only depends on the gadgets for the right parts of its state and the left parts
     of its label, so those are applied, in merge order, when the arc is first asked
-    for, and the answer stays in the transition table.
+    for, and the answer goes into the transition table.
     """
 
     def __init__(self, labels: dict[int, bytes], merges: list[tuple[int, int, int]]):
@@ -45,7 +50,7 @@ class TokenAutomaton:
         self.formed = {token: -1 for token in labels}
         self.parts: dict[int, tuple[int, int]] = {}
         self.merge_order: dict[tuple[int, int], int] = {}
-        self.arcs: dict[tuple[int, int], bool] = {}
+        self.arcs: dict[int, bool] = {}
         for order, (left, right, whole) in enumerate(merges):
             if whole in self.parts:
                 raise ValueError(f"two merges make the token {labels[whole]!r}")
@@ -85,9 +90,11 @@ class TokenAutomaton:
 
     def step(self, state: int, token: int) -> bool:
         """Whether the arc ``token`` leaves ``state``."""
-        arc = self.arcs.get((state, token))
+        arc = self.arcs.get(state << 32 | token)
         if arc is None:
-            arc = self.arcs[state, token] = self._joined(state, token)
+            if len(self.arcs) >= MOST_ARCS:
+                self.arcs.clear()
+            arc = self.arcs[state << 32 | token] = self._joined(state, token)
         return arc
 
     def encode_word(self, word: bytes) -> list[int]:
@@ -103,7 +110,7 @@ class TokenAutomaton:
             while end > at:
                 token = get(word[at:end])
                 if token is not None:
-                    arc = state == _START or arcs.get((state, token))
+                    arc = state == _START or arcs.get(state << 32 | token)
                     if (self.step(state, token) if arc is None else arc) and (end, token) not in closed:
                         break
                 end -= 1
@@ -123,7 +130,7 @@ class TokenAutomaton:
 class _Words(dict):
     """Packed tokens of the words seen so far, emptied when it has grown large."""
 
-    def __init__(self, automaton: TokenAutomaton, most: int = 400_000):
+    def __init__(self, automaton: TokenAutomaton, most: int = MOST_WORDS):
         super().__init__()
         self.automaton, self.most = automaton, most
 
@@ -205,8 +212,9 @@ def tokens_and_text(text: Column, tokenizer: Tokenizer) -> Column:
     def run(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         words = tokenizer.words()
         for batch in texts:
-            tokens = [tokenizer.encode(text, words) for text in batch]
-            yield pd.DataFrame({"tokens": tokens, "decoded": [tokenizer.decode(t) for t in tokens]})
+            for at in range(0, len(batch), _ROWS):
+                tokens = [tokenizer.encode(text, words) for text in batch.iloc[at:at + _ROWS]]
+                yield pd.DataFrame({"tokens": tokens, "decoded": [tokenizer.decode(t) for t in tokens]})
 
     return run(text)
 
