@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same_columns, assert_same_rows, duck
 from tunestar.functions.columns import LEGACY_WEEKDAY_LABELS, label_codes
 from tunestar.plans import building_blocks as bb
-from tunestar.plans import loading
+from tunestar.plans import loading, star
 
 NAMES = ["cast_date", "trunc_hour", "time_of_day", "clock_parts", "calendar_parts",
          "day_of_week", "week_of_year", "hour_12", "am_pm", "weekday_name", "month_name",
@@ -36,8 +36,10 @@ def folder(request):
 
 
 @pytest.fixture(scope="module")
-def con(folder):
-    return duck(folder)
+def con(spark, folder):
+    con = duck(folder)
+    con.register("dim_track", star.build_dim_track_job(spark, folder).toPandas())
+    return con
 
 
 @pytest.mark.parametrize("name", NAMES)
@@ -65,3 +67,14 @@ def test_check_types_is_a_subset_of_the_rejects(spark, small_dir):
     expected = (loading.track_file_rejects(spark, small_dir)
                 .where(F.col("reason").isin("bad_type", "too_long")).count())
     assert track.count() == expected
+
+
+def test_hour_does_not_depend_on_the_session_time_zone(spark, tmp_path):
+    spark.sql("SELECT 1L AS invoice_id, TIMESTAMP_NTZ'2024-03-10 02:30:15.5' AS invoice_date").write.parquet(
+        f"{tmp_path}/invoice.parquet")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert str(bb.trunc_hour_job(spark, str(tmp_path)).first()["invoice_hour"]) == "2024-03-10 02:00:00"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

@@ -24,8 +24,14 @@ def test_refresh_twice_gives_the_same_tables(spark, small_dir):
     for name, df in built.items():
         stored = spark.table(f"{database}.{name}")
         assert stored.exceptAll(df).count() == 0 and df.exceptAll(stored).count() == 0
-    assert not refresh.leftover_runs(spark) or all(
-        "refresh-runs" in p for p in refresh.leftover_runs(spark))
+
+
+def test_refresh_ignores_a_half_written_table_folder(spark, small_dir):
+    database = f"t_stopped_{uuid.uuid4().hex[:8]}"
+    refresh.ensure_database(spark, database)
+    place = spark.catalog.getDatabase(database).locationUri
+    spark.range(3).write.parquet(f"{place}/dim_date")
+    assert refresh.refresh_star(spark, small_dir, database, tables=["dim_date"]).first().row_count > 3
 
 
 def test_publish_reports_reads_the_stored_star(spark, small_dir, tmp_path):

@@ -55,3 +55,13 @@ def test_landed_track_stream_loads_each_line_once(spark, small_dir, tmp_path):
     got = landed.stored_tracks(spark, state)
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0
+
+
+def test_clean_deliveries_in_a_folder_table_load(spark, tmp_path):
+    # Two deliveries made up for the test, without a bad line.
+    for part in (1, 2):
+        spark.createDataFrame([(f"{part}/Track.csv", 2, f"{part},Song,2,1,1,Someone,1000,2000,0.99")],
+                              "file_name string, line_no long, text string").coalesce(1).write.mode("append").parquet(
+            f"{tmp_path}/landing_line.parquet")
+    landed.run_track_stream(spark, str(tmp_path), f"{tmp_path}/state")
+    assert landed.stored_tracks(spark, f"{tmp_path}/state").count() == 2

@@ -41,7 +41,8 @@ def trunc_hour_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every invoice timestamp floored to the hour, as a zoneless timestamp."""
     return _invoice_dates(spark, data_dir).select(
         "invoice_id", "invoice_date",
-        F.date_trunc("hour", _ts()).cast("timestamp_ntz").alias("invoice_hour"))
+        (_ts() - F.make_dt_interval(mins=F.minute(_ts()), secs=F.date_part(F.lit("second"), _ts())))
+        .alias("invoice_hour"))
 
 
 def time_of_day_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,7 +36,7 @@ def playlist_summary(store: Store) -> DataFrame:
 
 
 def unsold_tracks(store: Store) -> DataFrame:
-    sold = store.invoice_line.where(F.col("track_id").isNotNull()).select("track_id")
+    sold = store.invoice_line.where(F.col("track_id").isNotNull()).select("track_id").distinct()
     return (store.track.join(sold, "track_id", "left_anti")
             .join(store.album.select("album_id", F.col("title").alias("album_title")),
                   "album_id", "left")

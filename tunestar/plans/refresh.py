@@ -2,10 +2,9 @@
 month-by-month incremental loading.
 
 Stored tables live in one catalog database whose files sit under the session's
-shared work folder. A full refresh first writes every star table to a
-temporary copy inside a folder made for this run, so all reads of the store
-tables finish before any stored table changes; then each stored table is
-replaced as a whole from its copy, and the run's own folder is removed.
+shared work folder. A full refresh first writes every star table to a folder
+made for this run, so all reads of the store tables finish before any stored
+table changes; then each table is pointed at its new files.
 """
 
 from __future__ import annotations
@@ -61,19 +60,21 @@ def _count_rows(spark: SparkSession, database: str, tables: list[str]) -> DataFr
 def replace_tables(spark: SparkSession, frames: dict[str, DataFrame], database: str) -> None:
     """Replace stored tables as wholes, reading every input before the first replace.
 
-    Each frame is first written to a copy in a folder made for this run; the
-    copies, not the inputs, feed the replaces, and the folder is removed after.
+    Each frame is written once, to a folder made for this run, and the table then
+    points there. What a stopped run has left is never in the way, as no two runs
+    share a folder.
     """
     ensure_database(spark, database)
     run_dir = f"{work_dir(spark)}/refresh-runs/{uuid.uuid4().hex}"
     try:
         for name, df in frames.items():
-            df.write.mode("overwrite").parquet(f"{run_dir}/{name}")
-        for name in frames:
-            (spark.read.parquet(f"{run_dir}/{name}").write.mode("overwrite")
-             .format("parquet").saveAsTable(f"`{database}`.`{name}`"))
-    finally:
+            df.write.parquet(f"{run_dir}/{name}")
+    except Exception:
         remove_own_folder(spark, run_dir)
+        raise
+    for name in frames:
+        spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{name}`")
+        spark.catalog.createTable(f"`{database}`.`{name}`", path=f"{run_dir}/{name}", source="parquet")
 
 
 def refresh_star(spark: SparkSession, data_dir: str, database: str = DEFAULT_DATABASE,
@@ -311,23 +312,13 @@ def merge_invoice_lines(spark: SparkSession, data_dir: str, fact_path: str,
     return read_fact(spark, fact_path)
 
 
-def leftover_runs(spark: SparkSession) -> list[str]:
-    """Temporary copy folders that a stopped refresh left in the work folder."""
-    root = f"{work_dir(spark)}/refresh-runs"
-    fs, p = _fs(spark, root)
-    if not fs.exists(p):
-        return []
-    return [str(s.getPath().toString()) for s in fs.listStatus(p)]
-
-
 def resume_refresh(spark: SparkSession, data_dir: str,
                    database: str = DEFAULT_DATABASE) -> DataFrame:
     """Finish a refresh that stopped partway: every stored star table is replaced whole.
 
     Whatever the stopped run left (some tables new, some old or missing) is
-    overwritten table by table from this run's own copies, so no table mixes
-    rows of two runs. Copy folders of the stopped run are listed by
-    :func:`leftover_runs`; they are never read.
+    replaced table by table with this run's own files, so no table mixes rows of
+    two runs. No table refers to files that the stopped run left.
     """
     return refresh_star(spark, data_dir, database)
 

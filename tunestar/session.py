@@ -34,8 +34,8 @@ def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job outputs.
 
     On a cluster this is ``spark.checkpoint.dir``, a folder every executor can
-    reach. Only when the session names none (a local test run) does this pick a
-    fresh local folder and register it as the checkpoint folder.
+    reach. Only a local session may name none; it gets a fresh local folder, which
+    is registered as the checkpoint folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -45,6 +45,8 @@ def work_dir(spark: SparkSession) -> str:
     if not configured:
         configured = sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local[") and sc.master != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
         configured = tempfile.mkdtemp(prefix="tunestar-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir().rstrip("/")

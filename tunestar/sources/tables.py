@@ -18,6 +18,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def stream_pattern(data_dir: str, name: str) -> str:
+    """A pattern that matches just one table, be it a file or a folder of part files.
+
+    A stream takes a folder's path or a pattern, never a single file's path.
+    """
+    path = table_path(data_dir, name)
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 class Store:
     """Lazy accessor for the tables of one data folder: ``Store(spark, d).invoice``."""
 

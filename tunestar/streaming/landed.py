@@ -19,7 +19,7 @@ from tunestar.plans.refresh import path_exists
 from tunestar.sources.landed import (
     TRACK_LAYOUT, accepted_rows, landed_data_lines, parse_lines, rejected_lines,
 )
-from tunestar.sources.tables import table_path
+from tunestar.sources.tables import stream_pattern, table_path
 from tunestar.streaming.sales import _earlier, _write_partition, stream_state
 
 
@@ -29,9 +29,9 @@ def track_batch_writer(spark: SparkSession, state: str):
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         lines = landed_data_lines(batch, TRACK_LAYOUT)
-        seen = [df.select("file_name", "line_no")
-                for df in (_earlier(spark, staging, batch_id),
-                           _earlier(spark, quarantine, batch_id)) if df is not None]
+        places = lines.select("file_name", "line_no")
+        seen = [df.drop("batch_id") for df in (_earlier(places, staging, batch_id),
+                                               _earlier(places, quarantine, batch_id)) if df is not None]
         if seen:
             lines = lines.join(reduce(lambda a, b: a.unionByName(b), seen),
                                ["file_name", "line_no"], "left_anti")
@@ -50,7 +50,7 @@ def run_track_stream(spark: SparkSession, data_dir: str, state: str,
     """Load every landed-line file available now, then stop; rerun to resume."""
     schema = spark.read.parquet(table_path(data_dir, "landing_line")).schema
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    stream = (reader.option("pathGlobFilter", "landing_line.parquet").parquet(data_dir)
+    stream = (reader.parquet(stream_pattern(data_dir, "landing_line"))
               if source_dir is None else reader.parquet(source_dir))
     (stream.writeStream.foreachBatch(track_batch_writer(spark, state))
      .option("checkpointLocation", f"{state}/checkpoint")
@@ -58,13 +58,11 @@ def run_track_stream(spark: SparkSession, data_dir: str, state: str,
 
 
 def stored_tracks(spark: SparkSession, state: str) -> DataFrame:
-    cols = [c for c, _ in TRACK_LAYOUT.columns]
+    none = spark.createDataFrame([], "file_name string, line_no bigint, text string")
+    tracks = accepted_rows(parse_lines(none, TRACK_LAYOUT), TRACK_LAYOUT)
     if not path_exists(spark, f"{state}/staging_track"):
-        return spark.createDataFrame([], accepted_rows(
-            parse_lines(spark.createDataFrame([], "file_name string, line_no bigint, "
-                                              "text string"), TRACK_LAYOUT),
-            TRACK_LAYOUT).schema)
-    return spark.read.parquet(f"{state}/staging_track").select(*cols)
+        return tracks
+    return spark.read.schema(tracks.schema).parquet(f"{state}/staging_track").select(*tracks.columns)
 
 
 def stream_landed_track_files_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,12 +22,13 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tunestar.plans.refresh import path_exists, remove_own_folder
 from tunestar.plans.reports import amount
 from tunestar.plans.star import STAR_TABLES, build_fact, build_star, star_sql
 from tunestar.session import work_dir
-from tunestar.sources.tables import Store, table_path
+from tunestar.sources.tables import Store, stream_pattern, table_path
 
 DIMENSIONS = [t for t in STAR_TABLES if t != "fact_invoice_line"]
 
@@ -49,10 +50,13 @@ def _write_partition(df: DataFrame, path: str, batch_id: int) -> None:
      .partitionBy("batch_id").parquet(path))
 
 
-def _earlier(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
+def _earlier(rows: DataFrame, path: str, batch_id: int) -> DataFrame | None:
+    """What earlier batches wrote of such rows; their files may all be missing."""
+    spark = rows.sparkSession
     if not path_exists(spark, path):
         return None
-    return spark.read.parquet(path).where(F.col("batch_id") < batch_id)
+    schema = StructType([*rows.schema, StructField("batch_id", LongType())])
+    return spark.read.schema(schema).parquet(path).where(F.col("batch_id") < batch_id)
 
 
 def sales_batch_writer(spark: SparkSession, dims: dict[str, DataFrame], state: str):
@@ -61,7 +65,7 @@ def sales_batch_writer(spark: SparkSession, dims: dict[str, DataFrame], state: s
     def write_batch(lines: DataFrame, batch_id: int) -> None:
         fact = build_fact(lines, dims["dim_invoice"], dims["dim_address"], dims["dim_track"],
                           dims["dim_date"], dims["dim_time"]).dropDuplicates(["invoice_line_id"])
-        earlier = _earlier(spark, fact_path, batch_id)
+        earlier = _earlier(fact, fact_path, batch_id)
         if earlier is not None:
             fact = fact.join(earlier.select("invoice_line_id"), "invoice_line_id", "left_anti")
         fresh_path = f"{state}/batches/{batch_id}-{uuid.uuid4().hex}"
@@ -99,7 +103,7 @@ def run_sales_stream(spark: SparkSession, data_dir: str, state: str,
     schema = spark.read.parquet(table_path(data_dir, "invoice_line")).schema
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
     if source_dir is None:
-        stream = reader.option("pathGlobFilter", "invoice_line.parquet").parquet(data_dir)
+        stream = reader.parquet(stream_pattern(data_dir, "invoice_line"))
     else:
         stream = reader.parquet(source_dir)
     query = (stream.writeStream.foreachBatch(sales_batch_writer(spark, dims, state))
