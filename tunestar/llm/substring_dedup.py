@@ -132,7 +132,7 @@ def shared_paragraphs(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
     ``(row, doc_id, start, from, to, words, paragraph)``, where ``paragraph`` is a
     hash of the words.
     """
-    keyed = banded(documents, tune_bands())
+    keyed = stored(banded(documents, tune_bands()), "paragraph-bands")
     shared = (keyed.groupBy("key").agg(F.min("row").alias("a"), F.max("row").alias("b"))
               .where("a != b").select("key"))
     met = stored(keyed.join(shared, "key", "left_semi"), "paragraph-keys")
