@@ -1,8 +1,10 @@
 """Benchmark items that leaked into documents, edited copies included.
 
-Rare word n-grams of the items are the seeds: where a document has one, the words
-around it are a passage that may hold the item. A Smith-Waterman alignment then
-scores how much of the item the passage has in order.
+Pairs of neighbouring words of the items are the seeds. A copy that scores high
+enough always shares a certain number of them with its item, so where a document has
+that many close together, the words around them are a passage that may hold the
+item. A Smith-Waterman alignment then scores how much of the item the passage has in
+order.
 """
 
 from __future__ import annotations
@@ -13,16 +15,16 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunestar.llm.storage import stored
 from tunestar.sources.tables import read_table
 
-SEED_WORDS = 3
-# The part of each item's n-grams, rarest first, that serves as seeds.
-RAREST = 0.5
+SEED_WORDS = 2
 LEAST_SCORE = 0.5
+# Two words in common are no copy, however short the item.
+LEAST_WORDS = 3
 # Items are searched in blocks of about this many words, so that the seeds sent to
 # the executors stay below about 100 MB however many items there are.
 BLOCK_WORDS = 1_000_000
@@ -34,24 +36,28 @@ def words_of(text: str | None) -> list[str]:
     return _WORD.findall((text or "").lower())
 
 
+def least_score(lengths: np.ndarray) -> np.ndarray:
+    """Alignment score from which on a passage copies an item of so many words."""
+    return np.maximum(np.ceil(lengths * LEAST_SCORE).astype(np.int64), LEAST_WORDS)
+
+
 @dataclass(frozen=True)
 class Seeds:
-    """Word n-grams of some benchmark items, each with an item it stands in and its place there."""
+    """Word pairs of some benchmark items, each with an item it stands in and that item's length."""
 
     vocabulary: dict[str, int]
     keys: np.ndarray
     items: np.ndarray
-    offsets: np.ndarray
     lengths: np.ndarray
 
     def text_keys(self, words: list[str]) -> np.ndarray:
-        """Key of the n-gram at each word; n-grams with a word that no item has get -1."""
+        """Key of the pair at each word; pairs with a word that no item has get -1."""
         find, unknown = self.vocabulary.get, len(self.vocabulary)
         numbers = np.fromiter((find(word, unknown) for word in words), np.int64, len(words))
-        return _ngram_keys(numbers, unknown)
+        return _pair_keys(numbers, unknown)
 
 
-def _ngram_keys(numbers: np.ndarray, unknown: int) -> np.ndarray:
+def _pair_keys(numbers: np.ndarray, unknown: int) -> np.ndarray:
     count = max(0, len(numbers) - SEED_WORDS + 1)
     keys, known = np.zeros(count, np.int64), np.ones(count, bool)
     for k in range(SEED_WORDS):
@@ -62,49 +68,29 @@ def _ngram_keys(numbers: np.ndarray, unknown: int) -> np.ndarray:
 
 
 def index_items(items: list[tuple[int, str]]) -> Seeds:
-    """All n-grams of numbered items, sorted by key."""
+    """All word pairs of numbered items, sorted by key."""
     listed = [(number, words_of(text)) for number, text in items]
     vocabulary: dict[str, int] = {}
     for _, words in listed:
         for word in words:
             vocabulary.setdefault(word, len(vocabulary))
-    keys = [_ngram_keys(np.array([vocabulary[w] for w in words], np.int64), len(vocabulary)) for _, words in listed]
+    keys = [_pair_keys(np.array([vocabulary[w] for w in words], np.int64), len(vocabulary)) for _, words in listed]
     sizes = [len(k) for k in keys]
     key = np.concatenate([*keys, np.zeros(0, np.int64)])
     order = np.argsort(key, kind="stable")
     return Seeds(vocabulary, key[order],
                  np.repeat(np.array([n for n, _ in listed], np.int64), sizes)[order],
-                 np.concatenate([*map(np.arange, sizes), np.zeros(0, np.int64)])[order].astype(np.int64),
                  np.repeat(np.array([len(w) for _, w in listed], np.int64), sizes)[order])
 
 
-def rare_seeds(documents: DataFrame, seeds: Seeds) -> Seeds:
-    """The seeds that are rarest in the documents, chosen for each item, ties included."""
-    spark = documents.sparkSession
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        distinct = np.unique(seeds.keys)
-        counts = np.zeros(len(distinct), np.int64)
-        for batch in batches:
-            for text in batch["text"]:
-                keys = seeds.text_keys(words_of(text))
-                keys = keys[keys >= 0]
-                at = np.minimum(np.searchsorted(distinct, keys), len(distinct) - 1)
-                np.add.at(counts, at[distinct[at] == keys], 1)
-        yield pd.DataFrame({"key": distinct[counts > 0], "uses": counts[counts > 0]})
-
-    uses = documents.select("text").mapInPandas(count, "key long, uses long").groupBy("key").agg(F.sum("uses").alias("uses"))
-    listed = spark.createDataFrame(pd.DataFrame({
-        "place": np.arange(len(seeds.keys)), "key": seeds.keys, "item": seeds.items}))
-    rank = F.percent_rank().over(Window.partitionBy("item").orderBy(F.coalesce("uses", F.lit(0))))
-    # No more rows than the block has words.
-    chosen = (listed.join(uses, "key", "left").select("place", rank.alias("rank"))
-              .where(F.col("rank") <= RAREST).select("place").toPandas()["place"].sort_values().to_numpy())
-    return Seeds(seeds.vocabulary, *(part[chosen] for part in (seeds.keys, seeds.items, seeds.offsets, seeds.lengths)))
-
-
 def find_passages(text: str | None, seeds: Seeds) -> list[tuple[int, int, int]]:
-    """``(item, first word, end)`` of each run of words around seeds of one item."""
+    """``(item, first word, end)`` of each run of words that may copy an item.
+
+    Each error costs an alignment one point and parts at most one pair of its words in
+    common, so an alignment that scores ``n`` has at least ``n - 1`` whole pairs. It
+    spans at most one and a half times the item's words. Wherever so many pairs stand
+    that close, the passage takes in every alignment they can belong to.
+    """
     words = words_of(text)
     keys = seeds.text_keys(words)
     where = np.flatnonzero(keys >= 0)
@@ -114,15 +100,19 @@ def find_passages(text: str | None, seeds: Seeds) -> list[tuple[int, int, int]]:
     if not total:
         return []
     at = np.repeat(first - np.cumsum(hits) + hits, hits) + np.arange(total)
-    item, length = seeds.items[at], seeds.lengths[at]
-    # Edits may shift the rest of the item by up to half of its length.
-    start = np.repeat(where, hits) - seeds.offsets[at] - length // 2
-    order = np.lexsort((start, item))
-    item, start, length = item[order], start[order], length[order]
-    new = np.flatnonzero(np.r_[True, (item[1:] != item[:-1]) | (start[1:] > start[:-1] + 2 * length[1:])])
-    last = np.r_[new[1:], total] - 1
+    item, length, place = seeds.items[at], seeds.lengths[at], np.repeat(where, hits)
+    order = np.lexsort((place, item))
+    item, length, place = item[order], length[order], place[order]
+    span = length + length // 2
+    last = np.arange(total) + least_score(length) - 2
+    inside, last = last < total, np.minimum(last, total - 1)
+    enough = np.flatnonzero(inside & (item[last] == item) & (place[last] - place <= span - SEED_WORDS))
+    if not len(enough):
+        return []
+    item, start, end = item[enough], (place[last] + SEED_WORDS - span)[enough], (place + span)[enough]
+    new = np.flatnonzero(np.r_[True, (item[1:] != item[:-1]) | (start[1:] > end[:-1])])
     return list(zip(item[new].tolist(), np.maximum(start[new], 0).tolist(),
-                    np.minimum(start[last] + 2 * length[last], len(words)).tolist()))
+                    np.minimum(end[np.r_[new[1:], len(end)] - 1], len(words)).tolist()))
 
 
 def align(passages: list[list[str]], items: list[list[str]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -192,7 +182,8 @@ def _score(passages: pd.Series, items: pd.Series) -> pd.DataFrame:
     for text, a, b in zip(passages, first, end):
         found = [m.span() for m in _WORD.finditer(text)]
         spans.append((found[a][0], found[b - 1][1]) if a < b <= len(found) else (0, 0))
-    return pd.DataFrame({"score": score / np.maximum([len(w) for w in item_words], 1),
+    lengths = np.array([len(w) for w in item_words], np.int64)
+    return pd.DataFrame({"score": score / np.maximum(lengths, 1), "copied": score >= least_score(lengths),
                          "start": [a for a, _ in spans], "end": [b for _, b in spans]})
 
 
@@ -204,8 +195,10 @@ def leaked_items(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Passages that copy a benchmark item: ``doc_id, item_id, score, start, end``.
 
     ``score`` is the best alignment's score divided by the item's words: 1 for a
-    copy, less for each word changed. Passages from one half on are returned, with
-    the span they align in, in code points. Words are runs of letters and digits,
+    copy, less for each word changed. Every passage is found whose alignment scores at
+    least half of the item's words and no less than three, with the span it aligns
+    in, in code points; copies of one item that lie close together give one row, for
+    the best. Words are runs of letters and digits,
     case doesn't count. Items of fewer than three words and null texts are never
     found. Repeated rows, of documents or items, give repeated rows; ids may be null.
     """
@@ -218,17 +211,17 @@ def leaked_items(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
         seeds = index_items(listed)
         if len(seeds.keys):
             found.append(documents.select(
-                "doc_id", F.explode(_passages(F.col("text"), rare_seeds(documents, seeds))).alias("found"))
+                "doc_id", F.explode(_passages(F.col("text"), seeds)).alias("found"))
                 .select("doc_id", "found.*"))
     passages = found[0] if found else documents.select(
         "doc_id", *(F.lit(0).cast(kind).alias(name) for name, kind in
                     (("item", "long"), ("from", "int"), ("to", "int"), ("passage", "string")))).limit(0)
     for more in found[1:]:
         passages = passages.unionByName(more)
-    score = F.pandas_udf(_score, "score double, start int, end int")
+    score = F.pandas_udf(_score, "score double, copied boolean, start int, end int")
     scored = (passages.join(items, "item")
               .select("doc_id", "item_id", "from", score("passage", "text").alias("aligned")))
-    return scored.where(F.col("aligned.score") >= LEAST_SCORE).select(
+    return scored.where("aligned.copied").select(
         "doc_id", "item_id", "aligned.score", (F.col("from") + F.col("aligned.start")).alias("start"),
         (F.col("from") + F.col("aligned.end")).alias("end"))
 
