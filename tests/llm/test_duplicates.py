@@ -155,6 +155,14 @@ def test_every_long_passage_that_repeats_is_found(spark):
         assert texts[r["doc_id"]][r["start"]:r["end"]].split()[0].startswith("w")
 
 
+def test_each_place_of_a_repeated_passage_is_found(spark):
+    rng = random.Random(10)
+    passage, own = words(rng, 60, 5000), lambda: words(rng, 80, 100_000)
+    rows = [(1, " ".join(own() + passage)), (2, " ".join(own() + passage + own() + passage + own() + passage))]
+    found = substring_dedup.repeated_passages(frame(spark, rows)).collect()
+    assert len(found) == 3 and {(r["doc_id"], r["first_doc_id"]) for r in found} == {(2, 1)}
+
+
 @pytest.mark.parametrize("digest", [exact_dedup.sha256, lambda text: F.lit(b"same")])
 def test_exact_duplicates_keep_the_largest_id(spark, tmp_path, digest):
     texts = ["a", "a ", "A", "", None, "long " * 30_000, "é", "é"]

@@ -87,10 +87,8 @@ def banded(documents: DataFrame, bands: int) -> DataFrame:
         found = []
         for text in texts:
             starts, keys = paragraph_bands(text, bands)
-            # A key that a document has more than once is listed once.
-            unique, first = np.unique(keys.ravel(), return_index=True)
             found.append([{"key": k, "start": s}
-                          for k, s in zip(unique.tolist(), np.repeat(starts, bands)[first].tolist())])
+                          for k, s in zip(keys.ravel().tolist(), np.repeat(starts, bands).tolist())])
         return pd.Series(found)
 
     return (documents.select(_row().alias("row"), F.explode(keys_of("text")).alias("found"))
@@ -168,7 +166,7 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
     Spans are in code points, the end exclusive; overlapping ones are merged.
     ``first_doc_id`` has the earliest document of the cluster, the one that keeps the
     passage; a missing id counts as smallest. Every repeat of 50 words or more is
-    found, as are near ones that hold alike paragraphs. Null and short texts have no
+    found, however often a document has it, as are near ones that hold alike paragraphs. Null and short texts have no
     paragraphs. Rows that repeat both id and text count as one document.
     """
     met, cut = shared_paragraphs(documents)
