@@ -163,6 +163,17 @@ def test_each_place_of_a_repeated_passage_is_found(spark):
     assert len(found) == 3 and {(r["doc_id"], r["first_doc_id"]) for r in found} == {(2, 1)}
 
 
+def test_paragraphs_around_a_frequent_phrase_are_all_linked(spark):
+    rng = random.Random(11)
+    phrase, rows = words(rng, 21, 5000), []
+    for pair in range(300):
+        # Two texts of each pair share two words more than the phrase that all have.
+        more = [f"p{pair}", f"q{pair}"]
+        rows += [(2 * pair + n, " ".join([*phrase, *more, *words(rng, 2, 100_000)])) for n in range(2)]
+    found = substring_dedup.repeated_passages(frame(spark, rows)).collect()
+    assert sorted((r["doc_id"], r["first_doc_id"]) for r in found) == [(2 * pair + 1, 2 * pair) for pair in range(300)]
+
+
 @pytest.mark.parametrize("digest", [exact_dedup.sha256, lambda text: F.lit(b"same")])
 def test_exact_duplicates_keep_the_largest_id(spark, tmp_path, digest):
     texts = ["a", "a ", "A", "", None, "long " * 30_000, "é", "é"]

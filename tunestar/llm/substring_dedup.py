@@ -1,14 +1,15 @@
-"""Passages that repeat across documents, found by MinHash bands.
+"""Passages that repeat across documents.
 
 A text is cut into paragraphs of a fixed number of words. They start at words
 chosen by a hash of what follows, so a passage that stands in two running texts is
-cut alike in both. Paragraphs that agree in a band of MinHash values are compared
-by the Jaccard similarity of their word shingles, and alike ones form clusters.
+cut alike in both. Two paragraphs are alike when all but two of their words stand in
+both in a row, which is when four fifths of their word shingles are the same. Each
+paragraph has a key for every such run, so alike ones always meet, all that meet are
+alike, and none has to be compared. Alike paragraphs form clusters.
 """
 
 from __future__ import annotations
 
-import math
 import re
 
 import numpy as np
@@ -21,22 +22,16 @@ from tunestar.llm.storage import connected_components, stored
 from tunestar.sources.tables import read_table
 
 SHINGLE_WORDS = 5
-SIMILARITY = 0.8
 PARAGRAPH_WORDS = 25
 # At least one of so many neighbouring words starts a paragraph. Any repeated run of
 # PARAGRAPH_WORDS + START_WITHIN - 1 = 50 words therefore holds a common paragraph.
 START_WITHIN = 26
-BAND_ROWS = 2
-BAND_RECALL = 0.95
+# So many words at the ends of a paragraph may differ.
+EDGE_WORDS = 2
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
-def tune_bands(similarity: float = SIMILARITY, recall: float = BAND_RECALL, rows: int = BAND_ROWS) -> int:
-    """The fewest bands of ``rows`` values in which alike paragraphs meet often enough."""
-    return math.ceil(math.log(1 - recall) / math.log(1 - similarity ** rows))
-
-
 def _least(values: np.ndarray, width: int) -> np.ndarray:
     """Smallest value of each window of ``width`` neighbours."""
     done = 1
@@ -55,40 +50,35 @@ def _shingles(words: list[str]) -> np.ndarray:
     return mixed ^ (mixed >> np.uint64(31))
 
 
-def paragraph_bands(text: str | None, bands: int) -> tuple[np.ndarray, np.ndarray]:
-    """First word of each paragraph of a text, and its band keys, one row per paragraph."""
+def paragraph_keys(text: str | None) -> tuple[np.ndarray, np.ndarray]:
+    """First word of each paragraph of a text, and its keys, one row per paragraph."""
     words = _WORD.findall(text or "")
     starts = len(words) - PARAGRAPH_WORDS + 1
     if starts < 1:
-        return np.zeros(0, np.int64), np.zeros((0, bands), np.int64)
+        return np.zeros(0, np.int64), np.zeros((0, EDGE_WORDS + 1), np.int64)
     shingles = _shingles(words)
     # The lowest 20 bits of each value tell its place within a window.
     place = np.arange(starts, dtype=np.uint64) & np.uint64(0xFFFFF)
     least = _least((shingles[:starts] & ~np.uint64(0xFFFFF)) | place, min(START_WITHIN, starts))
     window = np.arange(len(least), dtype=np.int64)
     chosen = np.unique(window + (((least & np.uint64(0xFFFFF)).astype(np.int64) - window) & 0xFFFFF))
-    keys = []
-    for band in range(bands):
-        key = np.full(len(chosen), band, np.uint64)
-        for row in range(BAND_ROWS):
-            seed = np.uint64(xxhash.xxh64_intdigest(b"", band * BAND_ROWS + row) | 1)
-            mixed = shingles * seed
-            least = _least(mixed ^ (mixed >> np.uint64(29)), PARAGRAPH_WORDS - SHINGLE_WORDS + 1)[chosen]
-            key = (key ^ least) * _MIX
-        keys.append(key ^ (key >> np.uint64(32)))
-    return chosen, np.stack(keys, axis=1).view(np.int64)
+    # The sum of a run's shingles stands for the run.
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(shingles)])
+    size = PARAGRAPH_WORDS - EDGE_WORDS - SHINGLE_WORDS + 1
+    runs = (sums[size:] - sums[:-size]).view(np.int64)
+    return chosen, runs[chosen[:, None] + np.arange(EDGE_WORDS + 1)]
 
 
-def banded(documents: DataFrame, bands: int) -> DataFrame:
-    """``(key, row, start)`` for each band of each paragraph; ``row`` stands for the document."""
+def keyed_paragraphs(documents: DataFrame) -> DataFrame:
+    """``(key, row, start)`` for each key of each paragraph; ``row`` stands for the document."""
 
     @F.pandas_udf("array<struct<key: long, start: int>>")
     def keys_of(texts: pd.Series) -> pd.Series:
         found = []
         for text in texts:
-            starts, keys = paragraph_bands(text, bands)
+            starts, keys = paragraph_keys(text)
             found.append([{"key": k, "start": s}
-                          for k, s in zip(keys.ravel().tolist(), np.repeat(starts, bands).tolist())])
+                          for k, s in zip(keys.ravel().tolist(), np.repeat(starts, keys.shape[1]).tolist())])
         return pd.Series(found)
 
     return (documents.select(_row().alias("row"), F.explode(keys_of("text")).alias("found"))
@@ -115,22 +105,14 @@ def _cut_out(text: Column, starts: Column) -> Column:
     return cut(text, starts)
 
 
-def _jaccard(a: Column, b: Column) -> Column:
-    def shingles(words: Column) -> Column:
-        listed = F.split(words, " ")
-        return F.transform(F.sequence(F.lit(1), F.size(listed) - SHINGLE_WORDS + 1),
-                           lambda i: F.array_join(F.slice(listed, i, SHINGLE_WORDS), " "))
-    return F.size(F.array_intersect(shingles(a), shingles(b))) / F.size(F.array_union(shingles(a), shingles(b)))
-
-
 def shared_paragraphs(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Paragraphs that meet one of another document in a band.
+    """Paragraphs that meet one of another document.
 
-    Returns their band keys, ``(key, row, start)``, and the paragraphs themselves,
+    Returns their keys, ``(key, row, start)``, and the paragraphs themselves,
     ``(row, doc_id, start, from, to, words, paragraph)``, where ``paragraph`` is a
     hash of the words.
     """
-    keyed = stored(banded(documents, tune_bands()), "paragraph-bands")
+    keyed = stored(keyed_paragraphs(documents), "all-paragraph-keys")
     shared = (keyed.groupBy("key").agg(F.min("row").alias("a"), F.max("row").alias("b"))
               .where("a != b").select("key"))
     met = stored(keyed.join(shared, "key", "left_semi"), "paragraph-keys")
@@ -142,22 +124,14 @@ def shared_paragraphs(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def alike_paragraphs(met: DataFrame, cut: DataFrame) -> DataFrame:
-    """Pairs ``(a, b)`` of different paragraphs that share a band and are similar enough.
+    """Links ``(a, b)`` between different paragraphs that share a key.
 
-    In each band every paragraph is compared with one other, which a hash picks anew
-    for each band; so the comparisons grow with the paragraphs, however many of them
-    meet in one band, and the links join them into clusters.
+    All paragraphs of one key are alike, so each is linked to the smallest of them.
     """
     members = (met.join(cut.select("row", "start", "paragraph").distinct(), ["row", "start"])
                .select("key", "paragraph").distinct())
-    picked = members.groupBy("key").agg(
-        F.min(F.struct(F.xxhash64("key", "paragraph"), "paragraph")).alias("picked"))
-    pairs = (members.join(picked, "key").select(F.col("paragraph").alias("a"), F.col("picked.paragraph").alias("b"))
-             .where("a != b").distinct())
-    texts = cut.groupBy("paragraph").agg(F.min("words").alias("words"))
-    return (pairs.join(texts.select(F.col("paragraph").alias("a"), F.col("words").alias("words_a")), "a")
-            .join(texts.select(F.col("paragraph").alias("b"), F.col("words").alias("words_b")), "b")
-            .where(_jaccard(F.col("words_a"), F.col("words_b")) >= SIMILARITY).select("a", "b"))
+    least = members.groupBy("key").agg(F.min("paragraph").alias("b"))
+    return members.join(least, "key").select(F.col("paragraph").alias("a"), "b").where("a != b").distinct()
 
 
 def repeated_passages(documents: DataFrame) -> DataFrame:
