@@ -174,6 +174,20 @@ def test_paragraphs_around_a_frequent_phrase_are_all_linked(spark):
     assert sorted((r["doc_id"], r["first_doc_id"]) for r in found) == [(2 * pair + 1, 2 * pair) for pair in range(300)]
 
 
+def test_near_repeats_of_lines_are_found_whole(spark):
+    rng = random.Random(12)
+    phrase, rows = words(rng, 20, 5000), []
+    for pair in range(100):
+        line = phrase + words(rng, 40, 100_000)
+        changed = [*line[:40], "changed", *line[41:]]
+        rows += [(2 * pair, "A heading\n" + " ".join(line)), (2 * pair + 1, " ".join(changed) + "\nthe end")]
+    found = substring_dedup.repeated_passages(frame(spark, rows)).collect()
+    texts = dict(rows)
+    whole = {(r["doc_id"], r["first_doc_id"]) for r in found
+             if texts[r["doc_id"]][r["start"]:r["end"]] == texts[r["doc_id"]].split("\n")[0]}
+    assert whole == {(2 * pair + 1, 2 * pair) for pair in range(100)}
+
+
 @pytest.mark.parametrize("digest", [exact_dedup.sha256, lambda text: F.lit(b"same")])
 def test_exact_duplicates_keep_the_largest_id(spark, tmp_path, digest):
     texts = ["a", "a ", "A", "", None, "long " * 30_000, "é", "é"]

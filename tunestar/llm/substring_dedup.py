@@ -5,12 +5,18 @@ chosen by a hash of what follows, so a passage that stands in two running texts
 cut alike in both. Two paragraphs are alike when all but two of their words stand in
 both in a row, which is when four fifths of their word shingles are the same. Each
 paragraph has a key for every such run, so alike ones always meet, all that meet are
-alike, and none has to be compared. Alike paragraphs form clusters.
+alike, and none has to be compared.
+
+Lines of at least as many words are also compared as wholes, by the Jaccard
+similarity of their word shingles. Lines that share one of their smallest shingles
+are compared; where too many share one, further MinHash values part them. Alike
+paragraphs and lines form clusters.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -28,6 +34,13 @@ PARAGRAPH_WORDS = 25
 START_WITHIN = 26
 # So many words at the ends of a paragraph may differ.
 EDGE_WORDS = 2
+SIMILARITY = 0.8
+# Of two lines just similar enough, one in 3000 pairs shares none of so many shingles.
+LINE_KEYS = 5
+# Up to so many lines of one key are all compared with each other.
+GROUP_LINES = 16
+# Lines of larger groups meet when all values of a band agree: 997 of 1000 pairs do.
+BANDS, BAND_VALUES = 32, 8
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -50,13 +63,11 @@ def _shingles(words: list[str]) -> np.ndarray:
     return mixed ^ (mixed >> np.uint64(31))
 
 
-def paragraph_keys(text: str | None) -> tuple[np.ndarray, np.ndarray]:
+def paragraph_keys(shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """First word of each paragraph of a text, and its keys, one row per paragraph."""
-    words = _WORD.findall(text or "")
-    starts = len(words) - PARAGRAPH_WORDS + 1
+    starts = len(shingles) - PARAGRAPH_WORDS + SHINGLE_WORDS
     if starts < 1:
         return np.zeros(0, np.int64), np.zeros((0, EDGE_WORDS + 1), np.int64)
-    shingles = _shingles(words)
     # The lowest 20 bits of each value tell its place within a window.
     place = np.arange(starts, dtype=np.uint64) & np.uint64(0xFFFFF)
     least = _least((shingles[:starts] & ~np.uint64(0xFFFFF)) | place, min(START_WITHIN, starts))
@@ -69,83 +80,176 @@ def paragraph_keys(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     return chosen, runs[chosen[:, None] + np.arange(EDGE_WORDS + 1)]
 
 
+def line_keys(shingles: np.ndarray) -> np.ndarray:
+    """Keys of a line: its smallest shingles."""
+    return (np.unique(shingles)[:LINE_KEYS] * _MIX + np.uint64(1)).view(np.int64)
+
+
+def _keys_of_text(text: str | None) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Keys, first words and line lengths of a text's paragraphs, then of each long line."""
+    lines = [_WORD.findall(line) for line in (text or "").split("\n")]
+    words = [word for line in lines for word in line]
+    if len(words) < PARAGRAPH_WORDS:
+        return
+    shingles = _shingles(words)
+    starts, keys = paragraph_keys(shingles)
+    yield keys.ravel(), np.repeat(starts, keys.shape[1]), np.zeros(keys.size, np.int64)
+    start = 0
+    for size in map(len, lines):
+        if size >= PARAGRAPH_WORDS:
+            keys = line_keys(shingles[start:start + size - SHINGLE_WORDS + 1])
+            yield keys, np.full(len(keys), start), np.full(len(keys), size)
+        start += size
+
+
 def keyed_paragraphs(documents: DataFrame) -> DataFrame:
-    """``(key, row, start)`` for each key of each paragraph; ``row`` stands for the document."""
+    """``(key, row, start, line)`` for each key of each paragraph and long line.
 
-    @F.pandas_udf("array<struct<key: long, start: int>>")
-    def keys_of(texts: pd.Series) -> pd.Series:
-        found = []
-        for text in texts:
-            starts, keys = paragraph_keys(text)
-            found.append([{"key": k, "start": s}
-                          for k, s in zip(keys.ravel().tolist(), np.repeat(starts, keys.shape[1]).tolist())])
-        return pd.Series(found)
+    ``row`` stands for the document. ``line`` has the number of words of a line, 0 for
+    a paragraph.
+    """
 
-    return (documents.select(_row().alias("row"), F.explode(keys_of("text")).alias("found"))
-            .select("found.key", "row", "found.start"))
+    def keys_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            # Keys leave in small parts, so that memory doesn't grow with the batch.
+            for first in range(0, len(batch), 200):
+                part = batch.iloc[first:first + 200]
+                keyed = [(key, np.full(len(key), row), start, line) for row, text in zip(part["row"], part["text"])
+                         for key, start, line in _keys_of_text(text)]
+                if keyed:
+                    yield pd.DataFrame(dict(zip(("key", "row", "start", "line"), map(np.concatenate, zip(*keyed)))))
+
+    return documents.select(_row().alias("row"), "text").mapInPandas(keys_of, "key long, row long, start int, line int")
 
 
 def _row() -> Column:
     return F.xxhash64("doc_id", "text")
 
 
-def _cut_out(text: Column, starts: Column) -> Column:
-    """The paragraphs that start at some words of a text, with their spans in code points."""
+def _cut_out(text: Column, starts: Column, lines: Column) -> Column:
+    """The paragraphs and lines that start at some words of a text, with their spans in code points."""
 
-    @F.pandas_udf("array<struct<start: int, from: int, to: int, words: string>>")
-    def cut(texts: pd.Series, wanted: pd.Series) -> pd.Series:
+    @F.pandas_udf("array<struct<start: int, line: int, from: int, to: int, words: string>>")
+    def cut(texts: pd.Series, wanted: pd.Series, sizes: pd.Series) -> pd.Series:
         found = []
-        for text, firsts in zip(texts, wanted):
+        for text, firsts, lines in zip(texts, wanted, sizes):
             spans = [match.span() for match in _WORD.finditer(text)]
             found.append([{
-                "start": s, "from": spans[s][0], "to": spans[s + PARAGRAPH_WORDS - 1][1],
-                "words": " ".join(text[a:b] for a, b in spans[s:s + PARAGRAPH_WORDS])} for s in firsts])
+                "start": s, "line": n, "from": spans[s][0], "to": spans[s + (n or PARAGRAPH_WORDS) - 1][1],
+                "words": " ".join(text[a:b] for a, b in spans[s:s + (n or PARAGRAPH_WORDS)])}
+                for s, n in zip(firsts, lines)])
         return pd.Series(found)
 
-    return cut(text, starts)
+    return cut(text, starts, lines)
+
+
+def _distinct_shingles(words: Column) -> Column:
+    listed = F.split(words, " ")
+    return F.array_distinct(F.transform(F.sequence(F.lit(1), F.size(listed) - SHINGLE_WORDS + 1),
+                                        lambda i: F.xxhash64(F.slice(listed, i, SHINGLE_WORDS))))
 
 
 def shared_paragraphs(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Paragraphs that meet one of another document.
+    """Paragraphs and long lines that meet one of another document.
 
-    Returns their keys, ``(key, row, start)``, and the paragraphs themselves,
-    ``(row, doc_id, start, from, to, words, paragraph)``, where ``paragraph`` is a
-    hash of the words.
+    Returns their keys, ``(key, row, start, line)``, and the paragraphs themselves,
+    ``(row, doc_id, start, line, from, to, words, paragraph)``, where ``paragraph`` is
+    a hash of the words. Only lines have their words.
     """
     keyed = stored(keyed_paragraphs(documents), "all-paragraph-keys")
     shared = (keyed.groupBy("key").agg(F.min("row").alias("a"), F.max("row").alias("b"))
               .where("a != b").select("key"))
     met = stored(keyed.join(shared, "key", "left_semi"), "paragraph-keys")
-    wanted = met.groupBy("row").agg(F.collect_set("start").alias("starts"))
+    wanted = met.groupBy("row").agg(F.collect_set(F.struct("start", "line")).alias("wanted"))
     cut = (documents.select(_row().alias("row"), "doc_id", "text").join(wanted, "row")
-           .select("row", "doc_id", F.explode(_cut_out(F.col("text"), F.col("starts"))).alias("found"))
-           .select("row", "doc_id", "found.*", F.xxhash64("found.words").alias("paragraph")))
+           .select("row", "doc_id", F.explode(_cut_out(F.col("text"), F.col("wanted.start"), F.col("wanted.line"))).alias("found"))
+           .select("row", "doc_id", "found.start", "found.line", "found.from", "found.to",
+                   F.when(F.col("found.line") > 0, F.col("found.words")).alias("words"),
+                   F.xxhash64("found.words").alias("paragraph")))
     return met, stored(cut, "paragraphs")
 
 
+def _members(met: DataFrame, cut: DataFrame) -> DataFrame:
+    """``(key, paragraph)`` of the distinct paragraphs of each key."""
+    return (met.join(cut.select("row", "start", "line", "paragraph").distinct(), ["row", "start", "line"])
+            .select("key", "paragraph").distinct())
+
+
 def alike_paragraphs(met: DataFrame, cut: DataFrame) -> DataFrame:
     """Links ``(a, b)`` between different paragraphs that share a key.
 
     All paragraphs of one key are alike, so each is linked to the smallest of them.
     """
-    members = (met.join(cut.select("row", "start", "paragraph").distinct(), ["row", "start"])
-               .select("key", "paragraph").distinct())
+    members = _members(met.where("line = 0"), cut)
     least = members.groupBy("key").agg(F.min("paragraph").alias("b"))
     return members.join(least, "key").select(F.col("paragraph").alias("a"), "b").where("a != b").distinct()
 
 
+def _band_keys(words: Column) -> Column:
+    """Keys of a line from bands of its MinHash values."""
+    seeds = np.array([xxhash.xxh64_intdigest(b"", n) | 1 for n in range(BANDS * BAND_VALUES)], np.uint64)
+
+    @F.pandas_udf("array<long>")
+    def keys_of(lines: pd.Series) -> pd.Series:
+        found = []
+        for line in lines:
+            least = (_shingles(line.split(" "))[:, None] * seeds).min(axis=0).reshape(BANDS, BAND_VALUES)
+            keys = np.arange(BANDS, dtype=np.uint64)
+            for values in least.T:
+                keys = (keys ^ values) * _MIX
+                keys ^= keys >> np.uint64(32)
+            found.append(keys.view(np.int64))
+        return pd.Series(found)
+
+    return keys_of(words)
+
+
+def _pairs(members: DataFrame) -> DataFrame:
+    """Pairs ``(a, b)`` of lines to compare among those of each key.
+
+    Small groups are compared whole. Larger ones are dealt out to parts of about
+    GROUP_LINES lines, and one line of the group is compared with all others.
+    """
+    dealt = F.xxhash64("key", "paragraph")
+    groups = members.groupBy("key").agg(F.count("*").alias("lines"), F.min(F.struct(dealt, "paragraph")).alias("picked"))
+    sized = members.join(groups.where("lines > 1"), "key")
+    parts = (sized.groupBy("key", F.pmod(dealt, F.ceil(F.col("lines") / GROUP_LINES)).alias("part"))
+             .agg(F.collect_list("paragraph").alias("others")))
+    within = parts.select(F.explode("others").alias("a"), "others").select("a", F.explode("others").alias("b"))
+    picked = sized.where(F.col("lines") > GROUP_LINES).select(F.col("paragraph").alias("a"), F.col("picked.paragraph").alias("b"))
+    return within.unionByName(picked).where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+
+
+def alike_lines(met: DataFrame, cut: DataFrame) -> DataFrame:
+    """Pairs ``(a, b)`` of different long lines that are similar enough."""
+    texts = cut.where("line > 0").groupBy("paragraph").agg(F.min("words").alias("words"))
+    members = stored(_members(met.where("line > 0"), cut), "line-keys")
+    crowded = members.groupBy("key").agg(F.count("*").alias("lines")).where(F.col("lines") > GROUP_LINES)
+    many = members.join(crowded, "key", "left_semi").select("paragraph").distinct()
+    parted = stored(texts.join(many, "paragraph", "left_semi")
+                    .select(F.explode(_band_keys(F.col("words"))).alias("key"), "paragraph"), "line-bands")
+    pairs = _pairs(members.join(crowded, "key", "left_anti")).unionByName(_pairs(parted)).distinct()
+    # Shingles are made once for each line, not for each pair.
+    sets = stored(texts.select("paragraph", _distinct_shingles(F.col("words")).alias("shingles")), "line-shingles")
+    common = F.size(F.array_intersect("shingles_a", "shingles_b"))
+    return (pairs.join(sets.select(F.col("paragraph").alias("a"), F.col("shingles").alias("shingles_a")), "a")
+            .join(sets.select(F.col("paragraph").alias("b"), F.col("shingles").alias("shingles_b")), "b")
+            .where(common >= SIMILARITY * (F.size("shingles_a") + F.size("shingles_b") - common)).select("a", "b"))
+
+
 def repeated_passages(documents: DataFrame) -> DataFrame:
     """Spans that repeat a passage of an earlier document: ``doc_id, start, end, first_doc_id``.
 
     Spans are in code points, the end exclusive; overlapping ones are merged.
     ``first_doc_id`` has the earliest document of the cluster, the one that keeps the
     passage; a missing id counts as smallest. Every repeat of 50 words or more is
-    found, however often a document has it, as are near ones that hold alike paragraphs. Null and short texts have no
+    found, however often a document has it, as are near ones that hold alike paragraphs. Lines of
+    25 words or more are found whole when four fifths of their shingles repeat. Null and short texts have no
     paragraphs. Rows that repeat both id and text count as one document.
     """
     met, cut = shared_paragraphs(documents)
-    clusters = connected_components(alike_paragraphs(met, cut))
-    places = (cut.distinct().join(clusters, F.col("paragraph") == F.col("node"), "left")
+    clusters = connected_components(alike_paragraphs(met, cut).unionByName(alike_lines(met, cut)))
+    places = (cut.drop("start", "line", "words").distinct().join(clusters, F.col("paragraph") == F.col("node"), "left")
               .select(F.struct("doc_id", "row").alias("document"), "from", "to",
                       F.coalesce("root", "paragraph").alias("cluster")))
     firsts = places.groupBy("cluster").agg(F.min("document").alias("first"))
