@@ -15,6 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tunestar.folders import path_exists, remove_own_folder
 from tunestar.plans import reports
 from tunestar.plans.star import (
     STAR_TABLES, Star, build_dim_address, build_dim_customer, build_dim_invoice,
@@ -27,24 +28,6 @@ from tunestar.sources.tables import Store
 DEFAULT_DATABASE = "tunestar_star"
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete a folder this run created (never a folder given by the caller)."""
-    fs, p = _fs(spark, path)
-    if fs.exists(p):
-        fs.delete(p, True)
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return bool(fs.exists(p))
-
-
 def ensure_database(spark: SparkSession, database: str) -> None:
     location = f"{work_dir(spark)}/warehouse/{database}.db"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}'")

@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunestar.plans.refresh import path_exists
+from tunestar.folders import path_exists
 from tunestar.sources.landed import (
     TRACK_LAYOUT, accepted_rows, landed_data_lines, parse_lines, rejected_lines,
 )

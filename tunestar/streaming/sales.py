@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from tunestar.plans.refresh import path_exists, remove_own_folder
+from tunestar.folders import path_exists, remove_own_folder
 from tunestar.plans.reports import amount
 from tunestar.plans.star import STAR_TABLES, build_fact, build_star, star_sql
 from tunestar.session import work_dir
