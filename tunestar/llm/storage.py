@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tunestar.folders import remove_own_folder
 from tunestar.session import work_dir
 
 
@@ -22,6 +23,24 @@ def stored(frame: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+class Scratch:
+    """Tables that one run keeps in a folder of its own and removes once they have served."""
+
+    def __init__(self, spark: SparkSession, label: str):
+        self.spark = spark
+        self.folder = f"{work_dir(spark)}/{label}-{uuid.uuid4().hex}"
+
+    def stored(self, frame: DataFrame, name: str) -> DataFrame:
+        """Write a frame under a name that is new in this run, and read it back."""
+        path = f"{self.folder}/{name}"
+        frame.write.parquet(path)
+        return self.spark.read.schema(frame.schema).parquet(path)
+
+    def remove(self, *names: str) -> None:
+        for name in names:
+            remove_own_folder(self.spark, f"{self.folder}/{name}")
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label every node of an undirected graph with the smallest node it can reach.
 
