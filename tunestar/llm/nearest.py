@@ -40,9 +40,11 @@ VISIT = 30
 # Buckets less likely than this to hold a neighbour are not listed.
 LEAST_LIKELY = 1e-5
 # Rows of the sample that tells how near neighbours lie.
-SAMPLE = 1024
+SAMPLE = 2048
 # A task compares so many rows with as many visits at most.
-CROWD = 4096
+CROWD = 2048
+# Queries whose scores are held at once.
+AT_ONCE = 128
 
 
 def normal_cdf(x: np.ndarray) -> np.ndarray:
@@ -171,29 +173,32 @@ def _probed(parts: dict[tuple[int, int], Part], sample: dict[int, tuple[np.ndarr
     return probed
 
 
-def exact_scores(queries: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """Inner products of paired rows, added up in the order of the components."""
-    total = np.zeros(len(queries))
+def exact_scores(queries: np.ndarray, query: np.ndarray, rows: np.ndarray, row: np.ndarray) -> np.ndarray:
+    """Inner products of pairs of rows, added up in the order of the components."""
+    total = np.zeros(len(query))
     for left, right in zip(queries.T, rows.T):
-        total += left * right
+        total += left[query] * right[row]
     return total
 
 
 def _compared(count: int):
     """The nearest of a bucket's rows for each query that visits it."""
-    def compared(queries: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
-        if not len(queries) or not len(rows):
-            return pd.DataFrame({"query_id": np.zeros(0, np.int64), "vec_id": np.zeros(0, np.int64),
-                                 "score": np.zeros(0)})
-        left = np.frombuffer(b"".join(queries["vector"]), np.float64).reshape(len(queries), -1)
-        right = np.frombuffer(b"".join(rows["vector"]), np.float64).reshape(len(rows), -1)
-        query, row = np.nonzero(left @ right.T >= queries["least"].to_numpy()[:, None])
-        ids, query_ids = rows["vec_id"].to_numpy(), queries["query_id"].to_numpy()
-        other = ids[row] != query_ids[query]
-        query, row = query[other], row[other]
-        scores = exact_scores(left[query], right[row])
-        best = first_of_each(query, scores, ids[row], count)
-        return pd.DataFrame({"query_id": query_ids[query[best]], "vec_id": ids[row[best]], "score": scores[best]})
+    def compared(visits: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
+        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
+        if len(rows):
+            vectors = np.frombuffer(b"".join(rows["vector"]), np.float64).reshape(len(rows), -1)
+            ids = rows["vec_id"].to_numpy()
+            # A part at a time, so that memory holds the scores of few queries.
+            for start in range(0, len(visits), AT_ONCE):
+                part = visits.iloc[start:start + AT_ONCE]
+                queries = np.frombuffer(b"".join(part["vector"]), np.float64).reshape(len(part), -1)
+                query_ids = part["query_id"].to_numpy()
+                query, row = np.nonzero((queries @ vectors.T >= part["least"].to_numpy()[:, None])
+                                        & (query_ids[:, None] != ids[None, :]))
+                scores = exact_scores(queries, query, vectors, row)
+                best = first_of_each(query, scores, ids[row], count)
+                found.append((query_ids[query[best]], ids[row[best]], scores[best]))
+        return pd.DataFrame(dict(zip(("query_id", "vec_id", "score"), map(np.concatenate, zip(*found)))))
 
     return compared
 
