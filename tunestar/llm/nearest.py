@@ -6,7 +6,8 @@ own bucket but also into those around it. How likely a bucket holds a near neigh
 follows from the normal distribution of a neighbour's projections around the query's, so
 buckets are visited in the order of that estimate, set against what a visit costs, until
 enough of it is gathered. The vectors found in all tables are ranked by their exact inner
-product.
+product. The most promising visits come first, and what they find bounds from below what
+the others have to return.
 
 Vectors are first parted by their norm, so that within a part the largest inner product
 and the smallest angle agree. Short vectors are visited only by queries for which a small
@@ -35,12 +36,14 @@ WIDTH = 2.0
 BUCKET_ROWS = 256
 # The chance, as estimated, that a neighbour lies in a visited bucket of any table.
 SUCCESS = 0.95
+# The same for the visits that come first.
+EARLY_SUCCESS = 0.5
 # A visit costs as much as comparing so many vectors.
 VISIT = 30
 # Buckets less likely than this to hold a neighbour are not listed.
 LEAST_LIKELY = 1e-5
 # Rows of the sample that tells how near neighbours lie.
-SAMPLE = 2048
+SAMPLE = 4096
 # A task compares so many rows with as many visits at most.
 CROWD = 2048
 # Queries whose scores are held at once.
@@ -106,11 +109,13 @@ def _hashed(parts: dict[tuple[int, int], Part], sample: dict[int, tuple[np.ndarr
     return hashed
 
 
-def visits(projected: np.ndarray, offsets: np.ndarray, alike: np.ndarray, rows: int) -> tuple[np.ndarray, np.ndarray]:
+def visits(projected: np.ndarray, offsets: np.ndarray, alike: np.ndarray, rows: int
+           ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Which queries visit which cells.
 
     ``projected`` holds each query's projections, ``alike`` the cosine at which its
-    neighbours lie. Returns the query's place and the cells of each visit.
+    neighbours lie. Returns the query's place and the cells of each visit, and whether it
+    is one of those that come first.
     """
     spread = np.sqrt(1 - alike ** 2)
     query = np.arange(len(projected))
@@ -129,15 +134,15 @@ def visits(projected: np.ndarray, offsets: np.ndarray, alike: np.ndarray, rows:
         cells = np.column_stack([cells[held], near[query[held], step]])
         query = query[held]
     if not len(query):
-        return query, cells
+        return query, cells, np.zeros(0, bool)
     order = np.lexsort((-likely / (share * rows + VISIT), query))
     query, likely, cells = query[order], likely[order], cells[order]
     gathered = np.cumsum(likely) - likely
     first = np.r_[True, query[1:] != query[:-1]]
     gathered -= np.repeat(gathered[first], np.diff(np.r_[np.flatnonzero(first), len(query)]))
-    needed = 1 - (1 - SUCCESS) ** (1 / TABLES)
+    early, needed = (1 - (1 - success) ** (1 / TABLES) for success in (EARLY_SUCCESS, SUCCESS))
     visited = gathered < needed
-    return query[visited], cells[visited]
+    return query[visited], cells[visited], gathered[visited] < early
 
 
 def _probed(parts: dict[tuple[int, int], Part], sample: dict[int, tuple[np.ndarray, np.ndarray]],
@@ -159,16 +164,18 @@ def _probed(parts: dict[tuple[int, int], Part], sample: dict[int, tuple[np.ndarr
                 # As many of the sample's rows lie nearer than this as the sample's share of the neighbours.
                 near = scores[:, min(math.ceil(count * len(sampled) / sum(p.rows for p in own)), len(sampled))]
                 packed = np.array([v.tobytes() for v in vectors], object)
-                yield pd.DataFrame({"size": size, "bucket": SAMPLED, "query_id": ids, "vector": packed, "least": least})
+                yield pd.DataFrame({"size": size, "bucket": SAMPLED, "query_id": ids, "vector": packed, "least": least,
+                                    "early": True})
                 for part in own:
                     reached = np.flatnonzero(norms * part.norm * (1 + 1e-9) >= least)
                     alike = np.clip(near[reached] / (norms[reached] * part.norm), -0.98, 0.98)
                     unit = vectors[reached] / norms[reached, None]
                     for table, (directions, offsets) in enumerate(part.tables()):
-                        query, cells = visits(unit @ directions, offsets, alike, part.rows)
+                        query, cells, early = visits(unit @ directions, offsets, alike, part.rows)
                         query = reached[query]
                         yield pd.DataFrame({"size": size, "bucket": _bucket(part.number, table, cells),
-                                            "query_id": ids[query], "vector": packed[query], "least": least[query]})
+                                            "query_id": ids[query], "vector": packed[query], "least": least[query],
+                                            "early": early})
 
     return probed
 
@@ -251,13 +258,25 @@ def nearest_neighbours(embeddings: DataFrame, is_query: Column, count: int = 20)
     index = scratch.stored(rows.mapInPandas(
         _hashed(parts, sample), "size int, bucket long, vec_id long, vector binary"), "index")
     probes = scratch.stored(rows.where("is_query").mapInPandas(
-        _probed(parts, sample, count), "size int, bucket long, query_id long, vector binary, least double"), "probes")
-    candidates = _in_blocks(probes, index).applyInPandas(_compared(count), "query_id long, vec_id long, score double")
-    merged = candidates.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    nearest = scratch.stored(merged.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= count)
+        _probed(parts, sample, count), "size int, bucket long, query_id long, vector binary, least double, early boolean"),
+        "probes")
+
+    def best_of(found: DataFrame) -> DataFrame:
+        best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        return (found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+                .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= count))
+
+    def compared(visits: DataFrame) -> DataFrame:
+        return _in_blocks(visits.select("size", "bucket", "query_id", "vector", "least"), index).applyInPandas(
+            _compared(count), "query_id long, vec_id long, score double")
+
+    first = scratch.stored(best_of(compared(probes.where("early"))), "first")
+    reached = first.where(F.col("rank") == count).select("query_id", F.col("score").alias("reached"))
+    later = (probes.where("NOT early").join(reached, "query_id", "left")
+             .withColumn("least", F.greatest("least", F.col("reached") - F.abs("reached") * 1e-9)))
+    nearest = scratch.stored(best_of(compared(later).unionByName(first.drop("rank")))
                              .select("query_id", "rank", "vec_id", "score"), "nearest")
-    scratch.remove("rows", "index", "probes")
+    scratch.remove("rows", "index", "probes", "first")
     return nearest
 
 
