@@ -1,63 +1,69 @@
 """Storing the star: full refresh, report publishing, merge of late lines and
 month-by-month incremental loading.
 
-Stored tables live in one catalog database whose files sit under the session's
-shared work folder. A full refresh first writes every star table to a folder
-made for this run, so all reads of the store tables finish before any stored
-table changes; then each table is pointed at its new files.
+Stored tables live in one folder for each catalog database. A full refresh first
+writes the next version of every star table, so all reads of the store tables finish
+before any stored table changes; then one record makes all new versions current.
 """
 
 from __future__ import annotations
 
 import uuid
 from functools import reduce
+from types import SimpleNamespace
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tunestar.folders import path_exists, remove_own_folder
 from tunestar.plans import reports
+from tunestar.plans.loading import StrictLoadError, load_csv_tables
 from tunestar.plans.star import (
     STAR_TABLES, Star, build_dim_address, build_dim_customer, build_dim_invoice,
     build_dim_track, build_fact, build_star, star_from_tables,
 )
 from tunestar.plans.star import build_dim_date, build_dim_time
-from tunestar.session import work_dir
+from tunestar.session import state_dir, work_dir
+from tunestar.sources.specs import STORE_TABLES
 from tunestar.sources.tables import Store
+from tunestar.sources.versions import VersionedTables
 
 DEFAULT_DATABASE = "tunestar_star"
 
 
+def stored_tables(spark: SparkSession, database: str = DEFAULT_DATABASE) -> VersionedTables:
+    return VersionedTables(spark, f"{state_dir(spark)}/warehouse/{database}.db")
+
+
 def ensure_database(spark: SparkSession, database: str) -> None:
-    location = f"{work_dir(spark)}/warehouse/{database}.db"
+    location = stored_tables(spark, database).folder
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}'")
 
 
-def _count_rows(spark: SparkSession, database: str, tables: list[str]) -> DataFrame:
-    counts = [spark.table(f"`{database}`.`{t}`").agg(F.count(F.lit(1)).alias("row_count"))
+def _count_rows(tables: VersionedTables, names: list[str]) -> DataFrame:
+    counts = [tables.read(t).agg(F.count(F.lit(1)).alias("row_count"))
               .select(F.lit(t).alias("table_name"), F.col("row_count").cast("bigint"))
-              for t in tables]
+              for t in names]
     return reduce(lambda a, b: a.unionByName(b), counts)
 
 
 def replace_tables(spark: SparkSession, frames: dict[str, DataFrame], database: str) -> None:
     """Replace stored tables as wholes, reading every input before the first replace.
 
-    Each frame is written once, to a folder made for this run, and the table then
-    points there. What a stopped run has left is never in the way, as no two runs
-    share a folder.
+    What a stopped run has left is overwritten, as it never became current. The tables
+    of the catalog database follow the current versions, for use in SQL.
     """
     ensure_database(spark, database)
-    run_dir = f"{work_dir(spark)}/refresh-runs/{uuid.uuid4().hex}"
-    try:
-        for name, df in frames.items():
-            df.write.parquet(f"{run_dir}/{name}")
-    except Exception:
-        remove_own_folder(spark, run_dir)
-        raise
+    tables = stored_tables(spark, database)
+    tables.publish(frames)
+    places = tables.current()[1]
     for name in frames:
-        spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{name}`")
-        spark.catalog.createTable(f"`{database}`.`{name}`", path=f"{run_dir}/{name}", source="parquet")
+        table, path = f"`{database}`.`{name}`", f"{tables.folder}/{places[name]}"
+        if spark.catalog.tableExists(table):
+            spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
+            spark.catalog.refreshTable(table)
+        else:
+            spark.catalog.createTable(table, path=path, source="parquet")
 
 
 def refresh_star(spark: SparkSession, data_dir: str, database: str = DEFAULT_DATABASE,
@@ -70,11 +76,32 @@ def refresh_star(spark: SparkSession, data_dir: str, database: str = DEFAULT_DAT
     names = tables or STAR_TABLES
     built = build_star(Store(spark, data_dir)).tables()
     replace_tables(spark, {n: built[n] for n in names}, database)
-    return _count_rows(spark, database, names)
+    return _count_rows(stored_tables(spark, database), names)
+
+
+def refresh_star_from_files(spark: SparkSession, csv_dir: str, database: str = DEFAULT_DATABASE) -> DataFrame:
+    """Load the store's CSV files into typed staging tables and build the stored star from them.
+
+    Bad lines of the track file are skipped. If any other file has one, the stored star
+    stays as it was and ``StrictLoadError`` names the files. The staging tables are
+    removed at the end, also after a failure.
+    """
+    staging = f"{work_dir(spark)}/staging-{uuid.uuid4().hex}"
+    tables = VersionedTables(spark, staging)
+    try:
+        refused = [load.table_name for load in load_csv_tables(spark, csv_dir, tables) if load.refused]
+        if refused:
+            raise StrictLoadError(f"bad lines in the files of {', '.join(refused)}; the star is unchanged")
+        staged = SimpleNamespace(**{name: tables.read(name) for name in STORE_TABLES})
+        replace_tables(spark, build_star(staged).tables(), database)
+    finally:
+        remove_own_folder(spark, staging)
+    return _count_rows(stored_tables(spark, database), STAR_TABLES)
 
 
 def stored_star(spark: SparkSession, database: str = DEFAULT_DATABASE) -> Star:
-    return star_from_tables({t: spark.table(f"`{database}`.`{t}`") for t in STAR_TABLES})
+    tables = stored_tables(spark, database)
+    return star_from_tables({t: tables.read(t) for t in STAR_TABLES})
 
 
 REPORTS = {
@@ -89,7 +116,7 @@ REPORTS = {
 def publish_reports(spark: SparkSession, database: str = DEFAULT_DATABASE,
                     out_dir: str | None = None) -> DataFrame:
     """Run the five dashboard reports on the stored star, one output folder each."""
-    out = (out_dir or f"{work_dir(spark)}/reports").rstrip("/")
+    out = (out_dir or f"{state_dir(spark)}/reports").rstrip("/")
     star = stored_star(spark, database)
     rows = []
     for name, report in REPORTS.items():
@@ -168,7 +195,7 @@ def _next_ids(new_keys: DataFrame, key: str, name: str, start: F.Column | int) -
 
 
 def incremental_monthly_refresh(spark: SparkSession, data_dir: str,
-                                state_dir: str | None = None,
+                                state: str | None = None,
                                 max_months: int | None = None) -> DataFrame:
     """Load the star one calendar month of invoices at a time, restartable.
 
@@ -180,7 +207,7 @@ def incremental_monthly_refresh(spark: SparkSession, data_dir: str,
     continue after the largest key of the finished months, so keys once given
     never change. ``max_months`` stops after that many months (a partial run).
     """
-    state = (state_dir or f"{work_dir(spark)}/incremental").rstrip("/")
+    state = (state or f"{state_dir(spark)}/incremental").rstrip("/")
     store = Store(spark, data_dir)
     invoice = store.invoice.where(F.col("invoice_date").isNotNull()).withColumn(
         "load_month", F.date_format("invoice_date", "yyyy-MM"))
@@ -299,16 +326,16 @@ def resume_refresh(spark: SparkSession, data_dir: str,
                    database: str = DEFAULT_DATABASE) -> DataFrame:
     """Finish a refresh that stopped partway: every stored star table is replaced whole.
 
-    Whatever the stopped run left (some tables new, some old or missing) is
-    replaced table by table with this run's own files, so no table mixes rows of
-    two runs. No table refers to files that the stopped run left.
+    The record of versions tells which tables are current. Copies that the stopped run
+    left are not, and are overwritten. All seven tables become current together, so no
+    table and no star mixes rows of two runs.
     """
     return refresh_star(spark, data_dir, database)
 
 
 def _state_for(spark: SparkSession, data_dir: str) -> str:
     digest = uuid.uuid5(uuid.NAMESPACE_URL, data_dir.rstrip("/")).hex[:16]
-    return f"{work_dir(spark)}/incremental/{digest}"
+    return f"{state_dir(spark)}/incremental/{digest}"
 
 
 # Jobs over a data folder: (spark, data_dir) -> DataFrame.

@@ -1,4 +1,4 @@
-"""Session helpers: recommended settings and the shared work folder."""
+"""Session helpers: recommended settings and the shared folders."""
 
 from __future__ import annotations
 
@@ -50,3 +50,12 @@ def work_dir(spark: SparkSession) -> str:
         configured = tempfile.mkdtemp(prefix="tunestar-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir().rstrip("/")
+
+
+def state_dir(spark: SparkSession) -> str:
+    """The shared folder for what outlives a session: stored tables, progress, stream positions.
+
+    Spark gives each application a new work folder inside ``spark.checkpoint.dir``; this
+    is that folder itself, so a later application finds what an earlier one has stored.
+    """
+    return work_dir(spark).rsplit("/", 1)[0]

@@ -89,3 +89,35 @@ EMPLOYEE_FILE_COLUMNS = [
     ("state", "string"), ("country", "string"), ("postal_code", "string"),
     ("phone", "string"), ("fax", "string"), ("email", "string"),
 ]
+
+# Column layout of every store table, in the field order of its CSV file.
+TABLE_COLUMNS = {
+    "artist": [("artist_id", "bigint"), ("name", "string")],
+    "genre": [("genre_id", "bigint"), ("name", "string")],
+    "media_type": [("media_type_id", "bigint"), ("name", "string")],
+    "playlist": [("playlist_id", "bigint"), ("name", "string")],
+    "employee": EMPLOYEE_FILE_COLUMNS,
+    "store_customer": [
+        ("customer_id", "bigint"), ("first_name", "string"), ("last_name", "string"),
+        ("company", "string"), ("address", "string"), ("city", "string"), ("state", "string"),
+        ("country", "string"), ("postal_code", "string"), ("phone", "string"), ("fax", "string"),
+        ("email", "string"), ("support_rep_id", "bigint")],
+    "album": [("album_id", "bigint"), ("title", "string"), ("artist_id", "bigint")],
+    "track": TRACK_FILE_COLUMNS,
+    "playlist_track": [("playlist_id", "bigint"), ("track_id", "bigint")],
+    "invoice": [
+        ("invoice_id", "bigint"), ("customer_id", "bigint"), ("invoice_date", "timestamp_ntz"),
+        ("billing_address", "string"), ("billing_city", "string"), ("billing_state", "string"),
+        ("billing_country", "string"), ("billing_postal_code", "string"), ("total", "decimal(10,2)")],
+    "invoice_line": [
+        ("invoice_line_id", "bigint"), ("invoice_id", "bigint"), ("track_id", "bigint"),
+        ("unit_price", "decimal(10,2)"), ("quantity", "bigint")],
+}
+
+# Names of the CSV files, as the store delivers them.
+CSV_FILES = {
+    "artist": "Artist.csv", "genre": "Genre.csv", "media_type": "MediaType.csv",
+    "playlist": "Playlist.csv", "employee": "Employee.csv", "store_customer": "Customer.csv",
+    "album": "Album.csv", "track": "Track.csv", "playlist_track": "PlaylistTrack.csv",
+    "invoice": "Invoice.csv", "invoice_line": "Invoiceline.csv",
+}

@@ -27,7 +27,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from tunestar.folders import path_exists, remove_own_folder
 from tunestar.plans.reports import amount
 from tunestar.plans.star import STAR_TABLES, build_fact, build_star, star_sql
-from tunestar.session import work_dir
+from tunestar.session import state_dir
 from tunestar.sources.tables import Store, stream_pattern, table_path
 
 DIMENSIONS = [t for t in STAR_TABLES if t != "fact_invoice_line"]
@@ -130,7 +130,7 @@ def stored_country_units(spark: SparkSession, state: str) -> DataFrame:
 def stream_state(spark: SparkSession, data_dir: str, name: str) -> str:
     """The state folder of one stream over one data folder, under the shared work folder."""
     digest = uuid.uuid5(uuid.NAMESPACE_URL, data_dir.rstrip("/")).hex[:16]
-    return f"{work_dir(spark)}/streams/{name}-{digest}"
+    return f"{state_dir(spark)}/streams/{name}-{digest}"
 
 
 # Jobs over a data folder: (spark, data_dir) -> DataFrame.
