@@ -57,7 +57,7 @@ def test_incremental_months_resume_and_match_a_full_build(spark, small_dir, tmp_
     inv = store.invoice.where(F.date_format("invoice_date", "yyyy-MM").isin(done))
     star = build_star(store)
     lines = store.invoice_line.join(inv.select("invoice_id"), "invoice_id", "left_semi")
-    want = build_fact(lines, star.dim_invoice, star.dim_address, star.dim_track,
+    want = build_fact(lines, star.dim_invoice, star.dim_track,
                       star.dim_date, star.dim_time).count()
     fact = spark.read.parquet(f"{state}/fact_invoice_line")
     assert fact.count() == want

@@ -296,7 +296,7 @@ def _apply_month(spark: SparkSession, store: Store, invoice: DataFrame, dim_trac
         _write_month(staged_times, time_path, month)
         lines = store.invoice_line.join(inv.select("invoice_id").distinct(), "invoice_id",
                                         "left_semi")
-        fact = build_fact(lines, month_rows["dim_invoice"], month_rows["dim_address"], dim_track,
+        fact = build_fact(lines, month_rows["dim_invoice"], dim_track,
                           month_rows["dim_date"], old_times.unionByName(staged_times))
         _write_month(fact, f"{state}/fact_invoice_line", month)
         added_times = staged_times.count()
@@ -315,7 +315,7 @@ def merge_invoice_lines(spark: SparkSession, data_dir: str, fact_path: str,
     Rerunning the same batch leaves the fact unchanged.
     """
     star = build_star(Store(spark, data_dir))
-    batch_fact = build_fact(batch_lines, star.dim_invoice, star.dim_address, star.dim_track,
+    batch_fact = build_fact(batch_lines, star.dim_invoice, star.dim_track,
                             star.dim_date, star.dim_time)
     one_per_id = batch_fact.dropDuplicates(["invoice_line_id"])
     merge_lines(spark, fact_path, one_per_id)

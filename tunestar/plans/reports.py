@@ -49,7 +49,7 @@ def _sales_by_track(fact: DataFrame, weight: F.Column | None = None) -> DataFram
 
 def media_type_popularity(star: Star) -> DataFrame:
     """Fact rows per media type, most popular first."""
-    per_track = _sales_by_track(star.fact_invoice_line)
+    per_track = _sales_by_track(star.sold_lines)
     return (per_track.join(star.dim_track.select("track_id", "media_type"), "track_id")
             .groupBy("media_type").agg(F.sum("lines").cast("bigint").alias("total_track"))
             .orderBy(F.desc("total_track"), F.asc_nulls_last("media_type")))
@@ -90,7 +90,7 @@ def _top_track_names(per_track: DataFrame, dim_track: DataFrame, k: int) -> Data
 
 def top_tracks(star: Star, k: int = 10) -> DataFrame:
     """Track names with the most units sold; same-named tracks merge."""
-    return _top_track_names(_sales_by_track(star.fact_invoice_line), star.dim_track, k)
+    return _top_track_names(_sales_by_track(star.sold_lines), star.dim_track, k)
 
 
 def top_months(star: Star, k: int = 100) -> DataFrame:
@@ -102,7 +102,7 @@ def top_months(star: Star, k: int = 100) -> DataFrame:
 
 def top_tracks_by_id(star: Star, k: int = 10) -> DataFrame:
     """Individual tracks with the most units sold."""
-    per_track = _sales_by_track(star.fact_invoice_line)
+    per_track = _sales_by_track(star.sold_lines)
     joined = per_track.join(star.dim_track.select("track_id", "name", "album_title"),
                             "track_id")
     return top_k(joined.select("track_id", "name", "album_title",
@@ -123,23 +123,22 @@ def clock_time_multiplicity(invoice: DataFrame) -> DataFrame:
             .join(per_clock, "time_of_day").select("time_id", "multiplicity"))
 
 
-def _weighted_fact(star: Star, invoice: DataFrame) -> DataFrame:
-    return star.fact_invoice_line.join(F.broadcast(clock_time_multiplicity(invoice)),
-                                       "time_id")
+def _weighted(lines: DataFrame, invoice: DataFrame) -> DataFrame:
+    return lines.join(F.broadcast(clock_time_multiplicity(invoice)), "time_id")
 
 
 def monthly_sales_as_written(star: Star, legacy_dim_date: DataFrame,
                              invoice: DataFrame) -> DataFrame:
     """Monthly revenue over the legacy fact, in which each line repeats per timestamp
     sharing its clock time. ``star`` is the corrected star."""
-    fact = _weighted_fact(star, invoice)
+    fact = _weighted(star.fact_invoice_line, invoice)
     return (_monthly(fact, legacy_dim_date, weight=F.col("multiplicity"))
             .orderBy(F.asc_nulls_last("year"), F.asc_nulls_last("month")))
 
 
 def top_tracks_as_written(star: Star, invoice: DataFrame, k: int = 10) -> DataFrame:
     """Top track names by units over the legacy, repeated fact."""
-    per_track = _sales_by_track(_weighted_fact(star, invoice), F.col("multiplicity"))
+    per_track = _sales_by_track(_weighted(star.sold_lines, invoice), F.col("multiplicity"))
     return _top_track_names(per_track, star.dim_track, k)
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tunestar.operators.keys import rank_within, top_k
 from tunestar.plans.reports import amount
-from tunestar.plans.star import Star, build_star, star_sql
+from tunestar.plans.star import Star, build_star, of_known_tracks, star_sql
 from tunestar.functions.columns import PRICE_HIGH, PRICE_LOW
 from tunestar.sources.tables import Store
 
@@ -35,7 +35,7 @@ def _resum(*extra) -> list:
 
 
 def sales_by_genre_class_and_media(star: Star) -> DataFrame:
-    per_track = star.fact_invoice_line.groupBy("track_id").agg(*_sums())
+    per_track = star.sold_lines.groupBy("track_id").agg(*_sums())
     return (per_track
             .join(star.dim_track.select("track_id", "genre_class", "media_type"), "track_id")
             .groupBy("genre_class", "media_type").agg(*_resum()))
@@ -45,7 +45,7 @@ def sales_by_price_band(star: Star) -> DataFrame:
     """Units and revenue per list-price band, with lines paid below the band."""
     low = F.lit(PRICE_LOW).cast("decimal(10,2)")
     high = F.lit(PRICE_HIGH).cast("decimal(10,2)")
-    per_track = star.fact_invoice_line.groupBy("track_id").agg(
+    per_track = star.sold_lines.groupBy("track_id").agg(
         *_sums(F.count_if(F.col("unit_price") < low).alias("below_low"),
                F.count_if(F.col("unit_price") <= high).alias("at_most_high")))
     discounted = (F.when(F.col("price_band") == "Standard", F.col("below_low"))
@@ -58,7 +58,7 @@ def sales_by_price_band(star: Star) -> DataFrame:
 
 def top_artists_by_revenue(star: Star, track: DataFrame, album: DataFrame,
                            artist: DataFrame, k: int = 20) -> DataFrame:
-    per_track = star.fact_invoice_line.groupBy("track_id").agg(*_sums())
+    per_track = of_known_tracks(star.sold_lines.groupBy("track_id").agg(*_sums()), star.dim_track)
     per_artist = (per_track
                   .join(track.select("track_id", "album_id"), "track_id")
                   .join(album.select("album_id", "artist_id"), "album_id")
@@ -73,8 +73,8 @@ def top_artists_by_revenue(star: Star, track: DataFrame, album: DataFrame,
 
 def album_sales(star: Star, track: DataFrame, album: DataFrame) -> DataFrame:
     """Sales per album; distinct customers come from a (album, customer) pre-aggregate."""
-    per_track_customer = (star.fact_invoice_line.groupBy("track_id", "customer_id")
-                          .agg(*_sums()))
+    per_track_customer = of_known_tracks(
+        star.sold_lines.groupBy("track_id", "customer_id").agg(*_sums()), star.dim_track)
     per_album_customer = (per_track_customer
                           .join(track.select("track_id", "album_id"), "track_id")
                           .groupBy("album_id", "customer_id").agg(*_resum()))
@@ -92,20 +92,20 @@ def sales_by_country_month(star: Star) -> DataFrame:
     """
     per_invoice = star.fact_invoice_line.groupBy("address_id", "date_id").agg(
         F.count(F.lit(1)).alias("lines"), F.sum(amount()).alias("revenue"))
-    trimmed = F.trim(F.col("country"))
-    with_country = (per_invoice
-                    .join(star.dim_address.select("address_id",
-                                                  trimmed.alias("form")), "address_id")
-                    .withColumn("country_key", F.lower("form")))
-    forms = (with_country.groupBy("country_key", "form").agg(F.sum("lines").alias("n")))
-    best = rank_within(forms, ["country_key"], [F.desc("n"), F.asc("form")], 1)
-    monthly = (with_country
-               .join(F.broadcast(star.dim_date.select(
-                   "date_id", "year", F.month("full_date").alias("month_number"))), "date_id")
-               .groupBy("country_key", "year", "month_number")
-               .agg(F.sum("revenue").cast(MONEY).alias("revenue")))
-    named = monthly.join(best.select("country_key", F.col("form").alias("country")),
-                         monthly.country_key.eqNullSafe(best.country_key))
+    per_form = (per_invoice
+                .join(star.dim_address.select("address_id", F.trim("country").alias("form")), "address_id")
+                .join(F.broadcast(star.dim_date.select(
+                    "date_id", "year", F.month("full_date").alias("month_number"))), "date_id")
+                .groupBy(F.lower("form").alias("country_key"), "form", "year", "month_number")
+                .agg(F.sum("lines").alias("lines"), F.sum("revenue").alias("revenue")))
+    # From here on there is one row for each written form of a country and month.
+    of_form = Window.partitionBy("country_key", "form")
+    first = Window.partitionBy("country_key").orderBy(F.desc("n"), F.asc("form")).rowsBetween(
+        Window.unboundedPreceding, Window.unboundedFollowing)
+    named = (per_form.withColumn("n", F.sum("lines").over(of_form))
+             .withColumn("country", F.first("form").over(first))
+             .groupBy("country_key", "country", "year", "month_number")
+             .agg(F.sum("revenue").cast(MONEY).alias("revenue")))
     month_total = F.sum("revenue").over(Window.partitionBy("year", "month_number"))
     share = F.when((F.col("revenue") != 0) & (month_total != 0),
                    F.col("revenue").cast("double") / month_total.cast("double"))
@@ -153,7 +153,7 @@ def quarterly_sales_growth(star: Star) -> DataFrame:
 
 
 def top_tracks_per_genre_class(star: Star, k: int = 5) -> DataFrame:
-    per_track = star.fact_invoice_line.groupBy("track_id").agg(
+    per_track = star.sold_lines.groupBy("track_id").agg(
         F.sum("quantity").cast("bigint").alias("units"))
     joined = per_track.join(star.dim_track.select("track_id", "name", "genre_class"),
                             "track_id")

@@ -63,7 +63,7 @@ def sales_batch_writer(spark: SparkSession, dims: dict[str, DataFrame], state: s
     fact_path = f"{state}/fact_invoice_line"
 
     def write_batch(lines: DataFrame, batch_id: int) -> None:
-        fact = build_fact(lines, dims["dim_invoice"], dims["dim_address"], dims["dim_track"],
+        fact = build_fact(lines, dims["dim_invoice"], dims["dim_track"],
                           dims["dim_date"], dims["dim_time"]).dropDuplicates(["invoice_line_id"])
         earlier = _earlier(fact, fact_path, batch_id)
         if earlier is not None:
