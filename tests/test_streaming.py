@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import datetime
 import os
 
 from pyspark.sql import functions as F
 
+from tests.compare import assert_same_columns, assert_same_rows, duck
 from tunestar.plans import loading
 from tunestar.plans.star import build_star
 from tunestar.sources.tables import Store
-from tunestar.streaming import landed, sales
+from tunestar.streaming import arrivals, landed, sales
 
 
 def _land(df, folder, parts):
@@ -65,3 +67,30 @@ def test_clean_deliveries_in_a_folder_table_load(spark, tmp_path):
             f"{tmp_path}/landing_line.parquet")
     landed.run_track_stream(spark, str(tmp_path), f"{tmp_path}/state")
     assert landed.stored_tracks(spark, f"{tmp_path}/state").count() == 2
+
+
+# Messages made up for the test: (message, invoice, line, second of arrival).
+MESSAGES = [(1, 10, 100, 5.25), (2, 10, None, 9.0), (3, 10, 101, 9.0), (4, 10, 102, 12.0), (5, 10, 100, 40.0),
+            (6, 10, None, 50.0), (7, 11, 110, 1.0), (8, 12, 120, 3.0), (9, 12, None, 40_000_000.0), (10, 12, 120, 2.0)]
+
+
+def test_lines_before_their_invoice_whatever_the_batches(spark, tmp_path):
+    start = datetime.datetime(2024, 3, 9, 23, 59, 58)
+    rows = [(m, i, line, start + datetime.timedelta(seconds=s)) for m, i, line, s in MESSAGES]
+    schema = "message_id long, invoice_id long, invoice_line_id long, arrived_at timestamp_ntz"
+    expected = {(10, 100, 3.75), (12, 120, 39_999_998.0)}
+    for number, order in enumerate((rows, rows[::-1])):
+        source, state = f"{tmp_path}/messages-{number}", f"{tmp_path}/state-{number}"
+        for part in (order[:4], order[4:]):  # the second part lands after the stream has run once
+            for row in part:
+                spark.createDataFrame([row], schema).coalesce(1).write.mode("append").parquet(source)
+            found = arrivals.invoice_line_late_arrivals(spark, source, state, files_per_batch=2)
+        assert {(r.invoice_id, r.invoice_line_id, r.wait_seconds) for r in found.collect()} == expected
+
+
+def test_late_arrivals_match_reference_sql(spark, small_dir):
+    sql = arrivals.INVOICE_LINE_LATE_ARRIVALS_SQL
+    found = arrivals.invoice_line_late_arrivals_job(spark, small_dir)
+    con = duck(small_dir)
+    assert_same_columns(found, con, sql)
+    assert_same_rows(found, con, sql, ordered=False)

@@ -143,6 +143,41 @@ def customer_purchase_episodes(store: Store, gap_days: int = EPISODE_GAP_DAYS) -
         "billed")
 
 
+def customer_address_history(invoice: DataFrame) -> DataFrame:
+    """Every billing address of each customer, with the time it was valid.
+
+    A version begins wherever an invoice's address differs from the one before. A large
+    customer's invoices are compared day by day, each day by itself; only the days' last
+    addresses and counts, one row a day, meet in one window.
+    """
+    place = F.struct(F.col("billing_country").alias("country"), F.col("billing_state").alias("state"),
+                     F.col("billing_city").alias("city"), F.col("billing_address").alias("street"),
+                     F.col("billing_postal_code").alias("postal_code"))
+    rows = invoice.select("customer_id", "invoice_id", "invoice_date", F.to_date("invoice_date").alias("day"),
+                          place.alias("place")).distinct()
+    day = ["customer_id", "day"]
+    in_day = Window.partitionBy(*day).orderBy("invoice_date", "invoice_id")
+    by_day = Window.partitionBy("customer_id").orderBy("day")
+
+    def changes(before: F.Column) -> F.Column:
+        # There is always an address, even one without a value, so null means no invoice before.
+        return F.when(before.isNull() | (before != F.col("place")), 1).otherwise(0)
+
+    compared = rows.withColumns({"number": F.row_number().over(in_day), "before": F.lag("place").over(in_day)})
+    compared = compared.withColumn("starts", F.when(F.col("number") == 1, 0).otherwise(changes(F.col("before"))))
+    days = (compared.groupBy(*day).agg(
+        F.sum("starts").alias("starts"), F.min_by("place", "number").alias("place"), F.max_by("place", "number").alias("last"))
+        .withColumn("first", changes(F.lag("last").over(by_day)))
+        .withColumn("offset", F.sum(F.col("first") + F.col("starts")).over(by_day) - F.col("starts")))
+    versioned = (compared.join(days.select(*day, "offset"), day)
+                 .withColumn("version", (F.col("offset") + F.sum("starts").over(in_day)).cast("int")))
+    versions = (versioned.groupBy("customer_id", "version").agg(
+        F.min("invoice_date").alias("valid_from"), F.first("place").alias("place"), F.count(F.lit(1)).alias("invoices")))
+    following = versions.select("customer_id", (F.col("version") - 1).alias("version"), F.col("valid_from").alias("valid_to"))
+    return (versions.join(following, ["customer_id", "version"], "left")
+            .select("customer_id", "version", "place.*", "valid_from", "valid_to", "invoices"))
+
+
 # Jobs over a data folder: (spark, data_dir) -> DataFrame.
 
 def customer_lifetime_value_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -169,6 +204,10 @@ def customer_purchase_episodes_job(spark: SparkSession, data_dir: str) -> DataFr
     return customer_purchase_episodes(Store(spark, data_dir))
 
 
+def customer_address_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customer_address_history(Store(spark, data_dir).invoice)
+
+
 # Reference SQL (DuckDB dialect) over views named like the store tables.
 
 CUSTOMER_LIFETIME_VALUE_SQL = """
@@ -239,3 +278,25 @@ SELECT customer_id, CAST(episode AS INTEGER) AS episode, MIN(invoice_date) AS st
   MAX(invoice_date) AS ended, CAST(COUNT(*) AS BIGINT) AS invoices,
   CAST(SUM(total) AS DECIMAL(38,2)) AS billed
 FROM e GROUP BY customer_id, episode"""
+
+CUSTOMER_ADDRESS_HISTORY_SQL = """
+WITH placed AS (
+  SELECT DISTINCT customer_id, invoice_id, invoice_date,
+    {'country': billing_country, 'state': billing_state, 'city': billing_city,
+     'street': billing_address, 'postal_code': billing_postal_code} AS place
+  FROM invoice
+),
+started AS (
+  SELECT *, CASE WHEN row_number() OVER w = 1 OR lag(place) OVER w IS DISTINCT FROM place
+    THEN 1 ELSE 0 END AS starts
+  FROM placed WINDOW w AS (PARTITION BY customer_id ORDER BY invoice_date, invoice_id)
+),
+versioned AS (
+  SELECT *, CAST(SUM(starts) OVER (PARTITION BY customer_id ORDER BY invoice_date, invoice_id) AS INTEGER) AS version
+  FROM started
+)
+SELECT customer_id, version, any_value(place).country AS country, any_value(place).state AS state,
+  any_value(place).city AS city, any_value(place).street AS street,
+  any_value(place).postal_code AS postal_code, MIN(invoice_date) AS valid_from,
+  lead(MIN(invoice_date)) OVER (PARTITION BY customer_id ORDER BY version) AS valid_to, COUNT(*) AS invoices
+FROM versioned GROUP BY customer_id, version"""
