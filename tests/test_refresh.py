@@ -67,16 +67,66 @@ def test_incremental_months_resume_and_match_a_full_build(spark, small_dir, tmp_
 
 def test_merge_upserts_without_duplicates(spark, small_dir, tmp_path):
     store = Store(spark, small_dir)
-    fact = build_star(store).fact_invoice_line
+    star = build_star(store)
+    fact = star.fact_invoice_line
     cutoff = F.lit("2024-01-01").cast("timestamp_ntz")
     dated = store.invoice.select("invoice_id", "invoice_date").distinct()
     early = dated.where(F.col("invoice_date") < cutoff).select("invoice_id")
     path = str(tmp_path / "fact")
     refresh.store_fact(spark, fact.join(early, "invoice_id", "left_semi")
-                       .dropDuplicates(["invoice_line_id"]).select(*fact.columns), path)
+                       .dropDuplicates(["invoice_line_id"]).select(*fact.columns), path, star.dim_date, star.dim_time)
     ids = fact.select("invoice_line_id").distinct().count()
     assert refresh.merge_invoice_lines(spark, small_dir, path, store.invoice_line).count() == ids
     again = refresh.merge_invoice_lines(spark, small_dir, path, store.invoice_line)
     assert again.count() == ids
     assert again.select("invoice_line_id").distinct().count() == ids
     assert again.select(*fact.columns).exceptAll(fact).count() == 0
+
+
+def test_a_new_earliest_date_changes_no_stored_key(spark, small_dir, tmp_path):
+    store = Store(spark, small_dir)
+    star = build_star(store)
+    path, later = str(tmp_path / "fact"), str(tmp_path / "later")
+    refresh.store_fact(spark, star.fact_invoice_line.dropDuplicates(["invoice_line_id"]), path,
+                       star.dim_date, star.dim_time)
+    before = {r.invoice_line_id: (r.date_id, r.time_id) for r in refresh.read_fact(spark, path).collect()}
+    # A late invoice, made up for the test, dated before all others at a time of its own.
+    line = store.invoice_line.where("invoice_line_id = %d" % min(before)).limit(1)
+    old = line.withColumns({"invoice_line_id": F.lit(-1).cast("long"), "invoice_id": F.lit(-1).cast("long")})
+    invoice = store.invoice.limit(1).withColumns({
+        "invoice_id": F.lit(-1).cast("long"), "invoice_date": F.lit("1999-01-02 00:00:01").cast("timestamp_ntz")})
+    for name in ("track", "album", "media_type", "genre"):
+        store.table(name).write.parquet(f"{later}/{name}.parquet")
+    store.invoice.unionByName(invoice).write.parquet(f"{later}/invoice.parquet")
+    for _ in range(2):
+        merged = refresh.merge_invoice_lines(spark, later, path, store.invoice_line.unionByName(old))
+        after = {r.invoice_line_id: (r.date_id, r.time_id) for r in merged.collect()}
+        new = after.pop(-1)
+        assert after == before
+        assert new[0] == max(d for d, _ in before.values()) + 1
+
+
+def test_monthly_loading_goes_on_where_a_run_stopped(spark, small_dir, tmp_path):
+    state = str(tmp_path / "state")
+    refresh.incremental_monthly_refresh(spark, small_dir, state, max_months=1)
+    # As if the run had stopped before the customers were all written.
+    (tmp_path / "state" / "dim_customer" / "_SUCCESS").unlink()
+    for file in (tmp_path / "state" / "dim_customer").glob("*.parquet"):
+        file.unlink()
+    counts = _counts(refresh.incremental_monthly_refresh(spark, small_dir, state, max_months=1))
+    assert counts["dim_customer"] == build_star(Store(spark, small_dir)).dim_customer.count()
+
+
+def test_only_the_months_asked_for_are_read(spark, small_dir):
+    database = f"t_months_{uuid.uuid4().hex[:8]}"
+    star = build_star(Store(spark, small_dir))
+    refresh.store_sales_by_month(spark, star, database)
+    found = refresh.sales_of_months(spark, "2021-02", "2021-03", database)
+    dates = star.dim_date.where("year = 2021 AND month(full_date) IN (2, 3)").select("date_id")
+    expected = star.fact_invoice_line.join(dates, "date_id", "left_semi")
+    assert found.count() == expected.count() > 0
+    read = {row[0] for row in found.select(F.input_file_name()).distinct().collect()}
+    stored = spark.read.parquet(refresh.stored_tables(spark, database).folder + "/sales_by_month/a").inputFiles()
+    assert len(read) <= 8 < len(stored)
+    scan = found._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(month" in scan

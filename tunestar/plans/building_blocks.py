@@ -37,12 +37,16 @@ def cast_date_job(spark: SparkSession, data_dir: str) -> DataFrame:
         "invoice_id", "invoice_date", _ts().cast("date").alias("invoice_day"))
 
 
+def _hour(stamp: F.Column) -> F.Column:
+    """A zoneless timestamp floored to the hour, whatever the session's time zone."""
+    return stamp - F.make_dt_interval(mins=F.minute(stamp), secs=F.date_part(F.lit("second"), stamp))
+
+
 def trunc_hour_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every invoice timestamp floored to the hour, as a zoneless timestamp."""
     return _invoice_dates(spark, data_dir).select(
         "invoice_id", "invoice_date",
-        (_ts() - F.make_dt_interval(mins=F.minute(_ts()), secs=F.date_part(F.lit("second"), _ts())))
-        .alias("invoice_hour"))
+        _hour(_ts()).alias("invoice_hour"))
 
 
 def time_of_day_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -285,7 +289,7 @@ def surrogate_key_bucketed_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     inv = Store(spark, data_dir).invoice.where(_ts().isNotNull())
     stamps = inv.select("invoice_date").distinct().withColumn(
-        "invoice_hour", F.date_trunc("hour", _ts()).cast("timestamp_ntz"))
+        "invoice_hour", _hour(_ts()))
     keyed = gap_free_key(stamps, [F.col("invoice_hour"), _ts()], _ts().cast("date"), "time_id")
     return keyed.select("time_id", "invoice_date", "invoice_hour")
 

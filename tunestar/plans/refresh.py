@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tunestar.folders import path_exists, remove_own_folder
+from tunestar.functions.columns import time_of_day
+from tunestar.operators.lasting_keys import KeyDictionary
 from tunestar.plans import reports
 from tunestar.plans.loading import StrictLoadError, load_csv_tables
 from tunestar.plans.star import (
@@ -104,6 +106,20 @@ def stored_star(spark: SparkSession, database: str = DEFAULT_DATABASE) -> Star:
     return star_from_tables({t: tables.read(t) for t in STAR_TABLES})
 
 
+def store_sales_by_month(spark: SparkSession, star: Star, database: str = DEFAULT_DATABASE) -> None:
+    """Store the fact once more with its lines laid out by calendar month."""
+    months = F.broadcast(star.dim_date.select("date_id", F.date_format("full_date", "yyyy-MM").alias("month")))
+    # A month is written by several tasks, so that a busy one does not wait for a single task.
+    dealt = star.fact_invoice_line.join(months, "date_id").repartition("month", F.pmod("invoice_id", F.lit(4)))
+    tables = stored_tables(spark, database)
+    tables.switch({"sales_by_month": tables.write("sales_by_month", dealt, "month")})
+
+
+def sales_of_months(spark: SparkSession, first: str, last: str, database: str = DEFAULT_DATABASE) -> DataFrame:
+    """Fact rows of the months from ``first`` to ``last`` (as in ``2024-03``); other months' files are not read."""
+    return stored_tables(spark, database).read("sales_by_month").where(F.col("month").between(first, last))
+
+
 REPORTS = {
     "avg_invoice_by_company": reports.avg_invoice_by_company,
     "media_type_popularity": reports.media_type_popularity,
@@ -143,9 +159,20 @@ def fact_bucket(col: F.Column, buckets: int = FACT_BUCKETS) -> F.Column:
     return F.pmod(F.xxhash64(col), F.lit(buckets)).cast("int")
 
 
-def store_fact(spark: SparkSession, fact: DataFrame, path: str,
+def fact_keys(spark: SparkSession, fact_path: str) -> tuple[KeyDictionary, KeyDictionary]:
+    """The dates' and clock times' keys that the stored fact at ``fact_path`` refers to."""
+    return (KeyDictionary(spark, f"{fact_path}-keys/date", "full_date", "date_id", F.year("full_date")),
+            KeyDictionary(spark, f"{fact_path}-keys/time", "time_of_day", "time_id", F.substring("time_of_day", 1, 2)))
+
+
+def store_fact(spark: SparkSession, fact: DataFrame, path: str, dim_date: DataFrame, dim_time: DataFrame,
                buckets: int = FACT_BUCKETS) -> None:
-    """Store a fact keyed by invoice line, partitioned by a hash bucket of the key."""
+    """Store a fact keyed by invoice line, partitioned by a hash bucket of the key.
+
+    The keys of its dates and times are stored beside it, so that later batches keep them.
+    """
+    for keys, dimension in zip(fact_keys(spark, path), (dim_date, dim_time)):
+        keys.start(dimension)
     (fact.withColumn("bucket", fact_bucket(F.col("invoice_line_id"), buckets))
      .write.mode("overwrite").partitionBy("bucket").parquet(path))
 
@@ -219,31 +246,36 @@ def incremental_monthly_refresh(spark: SparkSession, data_dir: str,
                 for r in spark.read.parquet(progress_path).collect()}
     # The month list is bounded by the calendar span, not by the data size.
     months = sorted(r.load_month for r in invoice.select("load_month").distinct().collect())
-    if not path_exists(spark, f"{state}/dim_track"):
-        build_dim_track(store.track, store.album, store.media_type, store.genre) \
-            .write.mode("overwrite").parquet(f"{state}/dim_track")
-        build_dim_customer(store.store_customer).write.mode("overwrite").parquet(
-            f"{state}/dim_customer")
+    once = {"dim_track": build_dim_track(store.track, store.album, store.media_type, store.genre),
+            "dim_customer": build_dim_customer(store.store_customer)}
+    for name, built in once.items():
+        # Spark leaves this mark when all files of a table are there.
+        if not path_exists(spark, f"{state}/{name}/_SUCCESS"):
+            built.write.mode("overwrite").parquet(f"{state}/{name}")
     dim_track = spark.read.parquet(f"{state}/dim_track")
+    todo = [month for month in months if month not in done][:max_months]
+    # Invoices and lines are dealt out by month once, so that each month reads only its own.
+    dealt = f"{work_dir(spark)}/months-{uuid.uuid4().hex}"
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    applied = 0
     try:
-        for month in months:
-            if month in done:
-                continue
-            if max_months is not None and applied >= max_months:
-                break
+        ahead = invoice.where(F.col("load_month").isin(todo))
+        ahead.repartition("load_month").write.partitionBy("load_month").parquet(f"{dealt}/invoice")
+        (store.invoice_line.join(ahead.select("invoice_id", "load_month").distinct(), "invoice_id")
+         .repartition("load_month").write.partitionBy("load_month").parquet(f"{dealt}/invoice_line"))
+        for month in todo:
             date_start = max((d for d, _ in done.values()), default=0)
             time_start = max((t for _, t in done.values()), default=0)
-            keys = _apply_month(spark, store, invoice, dim_track, month, sorted(done), state,
-                                date_start, time_start)
+            inv, lines = (spark.read.schema(frame.schema.add("load_month", "string")).parquet(f"{dealt}/{name}")
+                          .where(F.col("load_month") == month).drop("load_month")
+                          for name, frame in (("invoice", store.invoice), ("invoice_line", store.invoice_line)))
+            keys = _apply_month(spark, inv, lines, dim_track, month, sorted(done), state, date_start, time_start)
             spark.createDataFrame([(month, *keys)], "load_month string, max_date_id bigint, "
                                   "max_time_id bigint").write.mode("append").parquet(progress_path)
             done[month] = keys
-            applied += 1
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+        remove_own_folder(spark, dealt)
     counts = []
     for t in STAR_TABLES:
         path = f"{state}/{t}"
@@ -262,7 +294,7 @@ def _write_month(df: DataFrame, path: str, month: str) -> None:
      .partitionBy("load_month").parquet(path))
 
 
-def _apply_month(spark: SparkSession, store: Store, invoice: DataFrame, dim_track: DataFrame,
+def _apply_month(spark: SparkSession, inv: DataFrame, lines: DataFrame, dim_track: DataFrame,
                  month: str, finished: list[str], state: str, date_start: int,
                  time_start: int) -> tuple[int, int]:
     """Write one month's partitions; return the largest date and time keys after it.
@@ -272,7 +304,6 @@ def _apply_month(spark: SparkSession, store: Store, invoice: DataFrame, dim_trac
     finished months, so they go through a copy made for this run before
     reaching the time table, which is never read and written by one job.
     """
-    inv = invoice.where(F.col("load_month") == month).drop("load_month")
     dates = build_dim_date(inv)
     new_dates = _next_ids(dates.drop("date_id"), "full_date", "date_id", date_start) \
         .select(*dates.columns)
@@ -294,8 +325,6 @@ def _apply_month(spark: SparkSession, store: Store, invoice: DataFrame, dim_trac
         new_times.write.mode("overwrite").parquet(run_dir)
         staged_times = spark.read.parquet(run_dir)
         _write_month(staged_times, time_path, month)
-        lines = store.invoice_line.join(inv.select("invoice_id").distinct(), "invoice_id",
-                                        "left_semi")
         fact = build_fact(lines, month_rows["dim_invoice"], dim_track,
                           month_rows["dim_date"], old_times.unionByName(staged_times))
         _write_month(fact, f"{state}/fact_invoice_line", month)
@@ -311,12 +340,18 @@ def merge_invoice_lines(spark: SparkSession, data_dir: str, fact_path: str,
     """Upsert a batch of raw invoice lines into the stored fact at ``fact_path``.
 
     The batch is matched to the star's dimensions (built from the store tables)
-    like any fact line, reduced to one row per invoice_line_id, then merged.
-    Rerunning the same batch leaves the fact unchanged.
+    like any fact line, reduced to one row per invoice_line_id, then merged. Dates and
+    clock times keep the keys that the stored fact has for them; new ones are numbered
+    after the largest. Rerunning the same batch leaves the fact unchanged.
     """
-    star = build_star(Store(spark, data_dir))
-    batch_fact = build_fact(batch_lines, star.dim_invoice, star.dim_track,
-                            star.dim_date, star.dim_time)
+    store = Store(spark, data_dir)
+    dates, times = fact_keys(spark, fact_path)
+    stamp = F.col("invoice_date")
+    of_batch = store.invoice.join(batch_lines.select("invoice_id").distinct(), "invoice_id", "left_semi")
+    dim_date = dates.extend(of_batch.select(stamp.cast("date").alias("full_date")))
+    dim_time = times.extend(of_batch.select(time_of_day(stamp).alias("time_of_day")))
+    batch_fact = build_fact(batch_lines, build_dim_invoice(of_batch),
+                            build_dim_track(store.track, store.album, store.media_type, store.genre), dim_date, dim_time)
     one_per_id = batch_fact.dropDuplicates(["invoice_line_id"])
     merge_lines(spark, fact_path, one_per_id)
     return read_fact(spark, fact_path)
@@ -344,6 +379,16 @@ def refresh_star_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh_star(spark, data_dir)
 
 
+def sales_of_last_year_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the fact by month, then read the twelve months up to the latest sale from it."""
+    star = build_star(Store(spark, data_dir))
+    store_sales_by_month(spark, star)
+    latest = F.max("full_date")
+    first, last = star.dim_date.agg(F.date_format(F.add_months(latest, -11), "yyyy-MM"),
+                                    F.date_format(latest, "yyyy-MM")).first()
+    return sales_of_months(spark, first or "", last or "")
+
+
 def publish_reports_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh_and_publish(spark, data_dir)
 
