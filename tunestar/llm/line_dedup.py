@@ -25,7 +25,12 @@ def _key(*parts: Column | str) -> Column:
 
 
 def _words(line: Column) -> Column:
-    return F.trim(F.regexp_replace(line, r"\s+", " "))
+    """The line's words with single spaces between them."""
+    # Most lines are written so already; looking for other white space is cheaper than replacing it.
+    other = line.contains("  ")
+    for space in "\t\x0B\f\r":
+        other |= line.contains(space)
+    return F.trim(F.when(other, F.regexp_replace(line, r"\s+", " ")).otherwise(line))
 
 
 def lines_of(documents: DataFrame) -> DataFrame:
@@ -170,11 +175,13 @@ def drop_repeated_lines(documents: DataFrame) -> DataFrame:
     found = documents.alias("d").join(
         dropped.alias("r"), F.col("d.doc_id").eqNullSafe(F.col("r.doc_id")) & (F.xxhash64("d.text") == F.col("r.body")),
         "left")
-    lines = F.split("d.text", "\n")
-    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("r.numbers"))
-    text = F.when(F.col("r.numbers").isNull(), F.col("d.text")).otherwise(
-        F.array_join(F.transform(kept, lambda n: lines[n]), "\n"))
-    return found.select(*(text.alias(c) if c == "text" else F.col(f"d.`{c}`") for c in documents.columns))
+    # The lines are a column of their own, so that a text is split once and not for each of its lines.
+    split = found.select(F.struct("d.*").alias("d"), F.col("r.numbers").alias("numbers"), F.when(
+        F.col("r.numbers").isNotNull(), F.split("d.text", "\n")).alias("lines"))
+    kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "numbers")
+    text = F.when(F.col("numbers").isNull(), F.col("d.text")).otherwise(
+        F.array_join(F.transform(kept, lambda n: F.col("lines")[n]), "\n"))
+    return split.select(*(text.alias(c) if c == "text" else F.col(f"d.`{c}`") for c in documents.columns))
 
 
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
