@@ -6,11 +6,13 @@ import random
 import re
 import uuid
 
+import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
 
 from tunestar.llm import exact_dedup, line_dedup, simhash, substring_dedup
+from tunestar.llm.text_hashes import Words
 
 DOCUMENTS = "doc_id long, text string, node string, root string, row string, key string"
 
@@ -203,3 +205,37 @@ def test_exact_duplicates_keep_the_largest_id(spark, tmp_path, digest):
     assert sorted((str(r["doc_id"]), str(r["keep_id"]), r["group_size"]) for r in found) == expected
     assert sum(r["kept"] for r in found) == len(groups)
     assert all(r["doc_id"] == r["keep_id"] for r in found if r["kept"])
+
+
+def test_alike_lines_are_linked_in_a_crowd_of_one_template(spark):
+    rng = random.Random(13)
+    template, rows = words(rng, 40, 5000), []
+    for pair in range(5000):
+        # All lines share the template, but only the two of a pair are alike.
+        own = [f"x{pair}-{n}" for n in range(20)]
+        line = [word for n in range(20) for word in (template[2 * n], template[2 * n + 1], own[n])]
+        line = template[:20] + line[30:] + own
+        rows += [(2 * pair, " ".join(line)), (2 * pair + 1, " ".join([*line[:30], "changed", *line[31:]]))]
+    found = {(r["doc_id"], r["first_doc_id"]) for r in substring_dedup.repeated_passages(frame(spark, rows)).collect()}
+    alike = {(2 * pair + 1, 2 * pair) for pair in range(5000)}
+    assert len(found & alike) >= 0.99 * len(alike)
+    assert found <= alike
+
+
+def test_shared_shingles_are_counted_exactly():
+    rng = np.random.default_rng(3)
+    sets = [[np.unique(rng.integers(0, 60, size).astype(np.uint32)) for size in rng.integers(1, 50, 80)] for _ in range(2)]
+    counted = np.concatenate([part for _, part in substring_dedup.common_shingles(*sets)])
+    assert counted.tolist() == [[len(np.intersect1d(a, b)) for b in sets[1]] for a in sets[0]]
+
+
+def test_runs_of_words_have_the_same_hash_wherever_they_stand():
+    one, other = Words("a bb  ccc\ndé 😀 e"), Words("x y\tbb ccc dé  😀")
+    assert one.runs(np.array([1]), 4) == other.runs(np.array([2]), 4)
+    assert one.runs(np.array([0]), 4) != other.runs(np.array([2]), 4)
+    assert one.lines.tolist() == [0, 0, 0, 1, 1, 1] and len(Words("")) == len(Words(" \n")) == 0
+
+
+def test_no_documents_repeat_no_passages(spark):
+    assert substring_dedup.repeated_passages(frame(spark, [])).collect() == []
+    assert substring_dedup.repeated_passages(frame(spark, [(1, None), (2, ""), (3, " \n"), (4, "a few words")])).collect() == []

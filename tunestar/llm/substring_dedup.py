@@ -1,30 +1,24 @@
 """Passages that repeat across documents.
 
-A text is cut into paragraphs of a fixed number of words. They start at words
-chosen by a hash of what follows, so a passage that stands in two running texts is
-cut alike in both. Two paragraphs are alike when all but two of their words stand in
-both in a row, which is when four fifths of their word shingles are the same. Each
-paragraph has a key for every such run, so alike ones always meet, all that meet are
-alike, and none has to be compared.
-
-Lines of at least as many words are also compared as wholes, by the Jaccard
-similarity of their word shingles. Lines that share one of their smallest shingles
-are compared; where too many share one, further MinHash values part them. Alike
-paragraphs and lines form clusters.
+Two kinds of paragraphs are compared. A text's own lines are compared as wholes: those
+whose MinHash values agree in a band meet, and pairs with four fifths of their word
+shingles in common are alike. Running text is also cut into paragraphs of a fixed number
+of words, at words chosen by a hash of what follows, so that a passage that stands in two
+texts is cut alike in both; these have to be equal. Alike lines form clusters, by connected
+components. All but the first document of a cluster repeat the passage.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from tunestar.llm.storage import connected_components, stored
+from tunestar.llm.storage import Scratch, connected_components
+from tunestar.llm.text_hashes import Words, mixed
 from tunestar.sources.tables import read_table
 
 SHINGLE_WORDS = 5
@@ -32,17 +26,16 @@ PARAGRAPH_WORDS = 25
 # At least one of so many neighbouring words starts a paragraph. Any repeated run of
 # PARAGRAPH_WORDS + START_WITHIN - 1 = 50 words therefore holds a common paragraph.
 START_WITHIN = 26
-# So many words at the ends of a paragraph may differ.
-EDGE_WORDS = 2
 SIMILARITY = 0.8
-# Of two lines just similar enough, one in 3000 pairs shares none of so many shingles.
-LINE_KEYS = 5
-# Up to so many lines of one key are all compared with each other.
-GROUP_LINES = 16
-# Lines of larger groups meet when all values of a band agree: 997 of 1000 pairs do.
-BANDS, BAND_VALUES = 32, 8
-_WORD = re.compile(r"[^\x20\x09-\x0D]+")
-_MIX = np.uint64(0x9E3779B97F4A7C15)
+# Of 5000 pairs of lines that are just similar enough, all but one agree in all values of some band.
+BANDS, BAND_VALUES = 12, 3
+# A task compares so many lines of one band with as many others at most.
+CROWD = 1024
+# So many pairs of equal shingles are counted at once.
+AT_ONCE = 1_000_000
+_SEEDS = mixed(np.arange(1, BANDS * BAND_VALUES + 1, dtype=np.uint64)) | np.uint64(1)
+
+PASSAGES = "key long, row long, from int, to int, bands array<long>, shingles binary"
 
 
 def _least(values: np.ndarray, width: int) -> np.ndarray:
@@ -55,186 +48,194 @@ def _least(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[:len(values) - rest], values[rest:]) if rest else values
 
 
-def _shingles(words: list[str]) -> np.ndarray:
-    hashes = np.fromiter((xxhash.xxh64_intdigest(word) for word in words), np.uint64, len(words))
-    mixed = hashes[:len(words) - SHINGLE_WORDS + 1]
-    for k in range(1, SHINGLE_WORDS):
-        mixed = mixed * _MIX + hashes[k:len(words) - SHINGLE_WORDS + 1 + k]
-    return mixed ^ (mixed >> np.uint64(31))
-
-
-def paragraph_keys(shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """First word of each paragraph of a text, and its keys, one row per paragraph."""
+def paragraph_starts(shingles: np.ndarray) -> np.ndarray:
+    """First word of each paragraph of a text, by the hashes of its shingles."""
     starts = len(shingles) - PARAGRAPH_WORDS + SHINGLE_WORDS
     if starts < 1:
-        return np.zeros(0, np.int64), np.zeros((0, EDGE_WORDS + 1), np.int64)
+        return np.zeros(0, np.int64)
     # The lowest 20 bits of each value tell its place within a window.
     place = np.arange(starts, dtype=np.uint64) & np.uint64(0xFFFFF)
     least = _least((shingles[:starts] & ~np.uint64(0xFFFFF)) | place, min(START_WITHIN, starts))
     window = np.arange(len(least), dtype=np.int64)
-    chosen = np.unique(window + (((least & np.uint64(0xFFFFF)).astype(np.int64) - window) & 0xFFFFF))
-    # The sum of a run's shingles stands for the run.
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(shingles)])
-    size = PARAGRAPH_WORDS - EDGE_WORDS - SHINGLE_WORDS + 1
-    runs = (sums[size:] - sums[:-size]).view(np.int64)
-    return chosen, runs[chosen[:, None] + np.arange(EDGE_WORDS + 1)]
-
-
-def line_keys(shingles: np.ndarray) -> np.ndarray:
-    """Keys of a line: its smallest shingles."""
-    return (np.unique(shingles)[:LINE_KEYS] * _MIX + np.uint64(1)).view(np.int64)
-
-
-def _keys_of_text(text: str | None) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Keys, first words and line lengths of a text's paragraphs, then of each long line."""
-    lines = [_WORD.findall(line) for line in (text or "").split("\n")]
-    words = [word for line in lines for word in line]
-    if len(words) < PARAGRAPH_WORDS:
-        return
-    shingles = _shingles(words)
-    starts, keys = paragraph_keys(shingles)
-    yield keys.ravel(), np.repeat(starts, keys.shape[1]), np.zeros(keys.size, np.int64)
-    start = 0
-    for size in map(len, lines):
-        if size >= PARAGRAPH_WORDS:
-            keys = line_keys(shingles[start:start + size - SHINGLE_WORDS + 1])
-            yield keys, np.full(len(keys), start), np.full(len(keys), size)
-        start += size
+    return np.unique(window + (((least & np.uint64(0xFFFFF)).astype(np.int64) - window) & 0xFFFFF))
 
 
-def keyed_paragraphs(documents: DataFrame) -> DataFrame:
-    """``(key, row, start, line)`` for each key of each paragraph and long line.
+def band_keys(shingles: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+    """Keys of lines, one row for each, from bands of their MinHash values.
 
-    ``row`` stands for the document. ``line`` has the number of words of a line, 0 for
-    a paragraph.
+    ``shingles`` holds the lines' shingles one after another, ``firsts`` where each begins.
     """
-
-    def keys_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    keys = np.empty((len(firsts), BANDS), np.uint64)
+    for band, seeds in enumerate(_SEEDS.reshape(BANDS, BAND_VALUES)):
+        key = np.full(len(firsts), band, np.uint64)
+        for seed in seeds:
+            key = mixed(key ^ np.minimum.reduceat(shingles * seed, firsts))
+        keys[:, band] = key
+    return keys.view(np.int64)
+
+
+def _long_lines(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """First word and number of words of each line with enough of them."""
+    firsts = np.flatnonzero(np.r_[True, words.lines[1:] != words.lines[:-1]])
+    sizes = np.diff(np.r_[firsts, len(words)])
+    return firsts[sizes >= PARAGRAPH_WORDS], sizes[sizes >= PARAGRAPH_WORDS]
+
+
+def _passages_of(rows: np.ndarray, texts: pd.Series) -> Iterator[pd.DataFrame]:
+    """Paragraphs, then lines with their bands and shingles."""
+    cut, lines, shingled = [], [], []
+    for row, text in zip(rows, texts):
+        words = Words(text or "")
+        if len(words) < PARAGRAPH_WORDS:
+            continue
+        shingles = words.runs(np.arange(len(words) - SHINGLE_WORDS + 1), SHINGLE_WORDS)
+        first = paragraph_starts(shingles)
+        cut.append((words.runs(first, PARAGRAPH_WORDS), np.full(len(first), row), words.starts[first],
+                    words.ends[first + PARAGRAPH_WORDS - 1]))
+        first, size = _long_lines(words)
+        if len(first):
+            lines.append((words.runs(first, size) + np.uint64(1), np.full(len(first), row), words.starts[first],
+                          words.ends[first + size - 1]))
+            shingled += [shingles[a:a + n - SHINGLE_WORDS + 1] for a, n in zip(first, size)]
+    columns = "key", "row", "from", "to"
+    if cut:
+        frame = pd.DataFrame(dict(zip(columns, map(np.concatenate, zip(*cut)))))
+        yield frame.assign(key=frame["key"].to_numpy().view(np.int64), bands=None, shingles=None)
+    if lines:
+        frame = pd.DataFrame(dict(zip(columns, map(np.concatenate, zip(*lines)))))
+        begins = np.cumsum([0, *map(len, shingled[:-1])])
+        # Half of each hash is kept; of a million pairs of shingles one may seem equal.
+        sets = [np.unique(x >> np.uint64(32)).astype(np.uint32).tobytes() for x in shingled]
+        yield frame.assign(key=frame["key"].to_numpy().view(np.int64),
+                           bands=list(band_keys(np.concatenate(shingled), begins)), shingles=sets)
+
+
+def passages(documents: DataFrame) -> DataFrame:
+    """``(key, row, from, to, bands, shingles)`` of each paragraph and each long line.
+
+    ``key`` stands for the passage's words, ``row`` for the document. Only lines have
+    ``bands`` and ``shingles``.
+    """
+    def found(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            # Keys leave in small parts, so that memory doesn't grow with the batch.
+            # Passages leave in small parts, so that memory doesn't grow with the batch.
             for first in range(0, len(batch), 200):
                 part = batch.iloc[first:first + 200]
-                keyed = [(key, np.full(len(key), row), start, line) for row, text in zip(part["row"], part["text"])
-                         for key, start, line in _keys_of_text(text)]
-                if keyed:
-                    yield pd.DataFrame(dict(zip(("key", "row", "start", "line"), map(np.concatenate, zip(*keyed)))))
+                yield from _passages_of(part["row"].to_numpy(), part["text"])
 
-    return documents.select(_row().alias("row"), "text").mapInPandas(keys_of, "key long, row long, start int, line int")
+    return documents.select(_row().alias("row"), "text").mapInPandas(found, PASSAGES)
 
 
 def _row() -> Column:
     return F.xxhash64("doc_id", "text")
 
 
-def _cut_out(text: Column, starts: Column, lines: Column) -> Column:
-    """The paragraphs and lines that start at some words of a text, with their spans in code points."""
-
-    @F.pandas_udf("array<struct<start: int, line: int, from: int, to: int, words: string>>")
-    def cut(texts: pd.Series, wanted: pd.Series, sizes: pd.Series) -> pd.Series:
-        found = []
-        for text, firsts, lines in zip(texts, wanted, sizes):
-            spans = [match.span() for match in _WORD.finditer(text)]
-            found.append([{
-                "start": s, "line": n, "from": spans[s][0], "to": spans[s + (n or PARAGRAPH_WORDS) - 1][1],
-                "words": " ".join(text[a:b] for a, b in spans[s:s + (n or PARAGRAPH_WORDS)])}
-                for s, n in zip(firsts, lines)])
-        return pd.Series(found)
-
-    return cut(text, starts, lines)
-
-
-def _distinct_shingles(words: Column) -> Column:
-    listed = F.split(words, " ")
-    return F.array_distinct(F.transform(F.sequence(F.lit(1), F.size(listed) - SHINGLE_WORDS + 1),
-                                        lambda i: F.xxhash64(F.slice(listed, i, SHINGLE_WORDS))))
-
-
-def shared_paragraphs(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Paragraphs and long lines that meet one of another document.
-
-    Returns their keys, ``(key, row, start, line)``, and the paragraphs themselves,
-    ``(row, doc_id, start, line, from, to, words, paragraph)``, where ``paragraph`` is
-    a hash of the words. Only lines have their words.
-    """
-    keyed = stored(keyed_paragraphs(documents), "all-paragraph-keys")
-    shared = (keyed.groupBy("key").agg(F.min("row").alias("a"), F.max("row").alias("b"))
-              .where("a != b").select("key"))
-    met = stored(keyed.join(shared, "key", "left_semi"), "paragraph-keys")
-    wanted = met.groupBy("row").agg(F.collect_set(F.struct("start", "line")).alias("wanted"))
-    cut = (documents.select(_row().alias("row"), "doc_id", "text").join(wanted, "row")
-           .select("row", "doc_id", F.explode(_cut_out(F.col("text"), F.col("wanted.start"), F.col("wanted.line"))).alias("found"))
-           .select("row", "doc_id", "found.start", "found.line", "found.from", "found.to",
-                   F.when(F.col("found.line") > 0, F.col("found.words")).alias("words"),
-                   F.xxhash64("found.words").alias("paragraph")))
-    return met, stored(cut, "paragraphs")
-
-
-def _members(met: DataFrame, cut: DataFrame) -> DataFrame:
-    """``(key, paragraph)`` of the distinct paragraphs of each key."""
-    return (met.join(cut.select("row", "start", "line", "paragraph").distinct(), ["row", "start", "line"])
-            .select("key", "paragraph").distinct())
-
-
-def alike_paragraphs(met: DataFrame, cut: DataFrame) -> DataFrame:
-    """Links ``(a, b)`` between different paragraphs that share a key.
-
-    All paragraphs of one key are alike, so each is linked to the smallest of them.
+def common_shingles(left: list[np.ndarray], right: list[np.ndarray]) -> Iterator[tuple[int, np.ndarray]]:
+    """How many shingles the ``left`` sets share with each of the ``right`` ones, a few rows at a time."""
+    owners = np.repeat(np.arange(len(right)), [len(x) for x in right])
+    every = np.concatenate(right)
+    order = np.argsort(every, kind="stable")
+    every, owners = every[order], owners[order]
+    start = 0
+    while start < len(left):
+        stop, pairs, spans = start, 0, []
+        while stop < len(left) and (not spans or pairs < AT_ONCE):
+            low, high = np.searchsorted(every, left[stop], "left"), np.searchsorted(every, left[stop], "right")
+            spans.append((low, high - low))
+            pairs += int((high - low).sum())
+            stop += 1
+        low, many = map(np.concatenate, zip(*spans))
+        line = np.repeat(np.arange(stop - start), [len(x) for x, _ in spans])
+        place = np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many) + np.repeat(low, many)
+        cells = np.repeat(line, many) * len(right) + owners[place]
+        yield start, np.bincount(cells, minlength=(stop - start) * len(right)).reshape(-1, len(right))
+        start = stop
+
+
+def _alike(common: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return common >= SIMILARITY * (left + right - common)
+
+
+def _alike_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        left, right = ([np.frombuffer(x, np.uint32) for x in batch[c]] for c in ("shingles_a", "shingles_b"))
+        common = np.array([len(np.intersect1d(x, y, assume_unique=True)) for x, y in zip(left, right)], np.int64)
+        sizes = [np.array([len(x) for x in side], np.int64) for side in (left, right)]
+        yield batch.loc[_alike(common, *sizes), ["a", "b"]]
+
+
+def _bridges(cells: pd.DataFrame) -> pd.DataFrame:
+    """Alike lines of different clusters within the same band, one pair for each two clusters."""
+    found = [np.zeros((0, 2), np.int64)]
+    for _, lines in cells.groupby(["band", "few", "many"]):
+        left, right = lines[lines["of_few"]], lines[~lines["of_few"]]
+        if not len(left) or not len(right):
+            continue
+        sets = [[np.frombuffer(x, np.uint32) for x in side["shingles"]] for side in (left, right)]
+        sizes = [np.array([len(x) for x in side], np.int64) for side in sets]
+        roots = [side["root"].to_numpy() for side in (left, right)]
+        for start, common in common_shingles(*sets):
+            rows = slice(start, start + len(common))
+            a, b = np.nonzero(_alike(common, sizes[0][rows, None], sizes[1][None, :])
+                              & (roots[0][rows, None] != roots[1][None, :]))
+            found.append(np.unique(np.column_stack([roots[0][rows][a], roots[1][b]]), axis=0))
+    return pd.DataFrame(np.unique(np.concatenate(found), axis=0), columns=["a", "b"])
+
+
+def _unsettled(labelled: DataFrame, sets: DataFrame) -> GroupedData:
+    """The lines of bands that still hold several clusters, in cells of bounded size.
+
+    Lines outside a band's largest cluster meet all lines of the band. So a band of very
+    many copies and a few other lines takes few comparisons for each copy.
     """
-    members = _members(met.where("line = 0"), cut)
-    least = members.groupBy("key").agg(F.min("paragraph").alias("b"))
-    return members.join(least, "key").select(F.col("paragraph").alias("a"), "b").where("a != b").distinct()
-
-
-def _band_keys(words: Column) -> Column:
-    """Keys of a line from bands of its MinHash values."""
-    seeds = np.array([xxhash.xxh64_intdigest(b"", n) | 1 for n in range(BANDS * BAND_VALUES)], np.uint64)
-
-    @F.pandas_udf("array<long>")
-    def keys_of(lines: pd.Series) -> pd.Series:
-        found = []
-        for line in lines:
-            least = (_shingles(line.split(" "))[:, None] * seeds).min(axis=0).reshape(BANDS, BAND_VALUES)
-            keys = np.arange(BANDS, dtype=np.uint64)
-            for values in least.T:
-                keys = (keys ^ values) * _MIX
-                keys ^= keys >> np.uint64(32)
-            found.append(keys.view(np.int64))
-        return pd.Series(found)
-
-    return keys_of(words)
-
-
-def _pairs(members: DataFrame) -> DataFrame:
-    """Pairs ``(a, b)`` of lines to compare among those of each key.
-
-    Small groups are compared whole. Larger ones are dealt out to parts of about
-    GROUP_LINES lines, and one line of the group is compared with all others.
+    clusters = labelled.groupBy("band", "root").agg(F.count("*").alias("lines"))
+    blocks = (clusters.groupBy("band").agg(
+        F.sum("lines").alias("lines"), F.count("*").alias("clusters"), F.max("lines").alias("most"),
+        F.max_by("root", F.struct("lines", "root")).alias("largest"))
+        # A band of two lines is settled by its one comparison.
+        .where("lines > 2 AND clusters > 1")
+        .select("band", "largest", F.ceil(F.col("lines") / CROWD).alias("many_blocks"),
+                F.ceil((F.col("lines") - F.col("most")) / CROWD).alias("few_blocks")))
+
+    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+        return rows.select("band", "key", "root", F.lit(own == "few").alias("of_few"),
+                           F.pmod(F.xxhash64("key"), f"{own}_blocks").alias(own),
+                           F.explode(F.sequence(F.lit(0).cast("long"), F.col(f"{other}_blocks") - 1)).alias(other))
+
+    rows = labelled.join(blocks, "band")
+    cells = dealt(rows.where("root != largest"), "few", "many").unionByName(dealt(rows, "many", "few")).join(sets, "key")
+    # Most cells are small, so each group takes many.
+    groups = (blocks.agg(F.sum(F.col("many_blocks") * F.col("few_blocks"))).first()[0] or 0) // 64 + 1
+    return cells.groupBy(F.pmod(F.xxhash64("band", "few", "many"), F.lit(groups)))
+
+
+def _labelled(nodes: DataFrame, roots: DataFrame) -> DataFrame:
+    """``nodes`` with the ``root`` of the cluster of each ``key``."""
+    return (nodes.join(roots.withColumnRenamed("node", "key"), "key", "left")
+            .withColumn("root", F.coalesce("root", "key")))
+
+
+def line_clusters(lines: DataFrame, scratch: Scratch) -> DataFrame:
+    """``(node, root)`` of the lines that are alike with another one, directly or through others.
+
+    First each line of a band is compared with one line of the band, which settles bands
+    of copies of one line. In bands that still hold several clusters, all lines of
+    different clusters are compared.
     """
-    dealt = F.xxhash64("key", "paragraph")
-    groups = members.groupBy("key").agg(F.count("*").alias("lines"), F.min(F.struct(dealt, "paragraph")).alias("picked"))
-    sized = members.join(groups.where("lines > 1"), "key")
-    parts = (sized.groupBy("key", F.pmod(dealt, F.ceil(F.col("lines") / GROUP_LINES)).alias("part"))
-             .agg(F.collect_list("paragraph").alias("others")))
-    within = parts.select(F.explode("others").alias("a"), "others").select("a", F.explode("others").alias("b"))
-    picked = sized.where(F.col("lines") > GROUP_LINES).select(F.col("paragraph").alias("a"), F.col("picked.paragraph").alias("b"))
-    return within.unionByName(picked).where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-
-
-def alike_lines(met: DataFrame, cut: DataFrame) -> DataFrame:
-    """Pairs ``(a, b)`` of different long lines that are similar enough."""
-    texts = cut.where("line > 0").groupBy("paragraph").agg(F.min("words").alias("words"))
-    members = stored(_members(met.where("line > 0"), cut), "line-keys")
-    crowded = members.groupBy("key").agg(F.count("*").alias("lines")).where(F.col("lines") > GROUP_LINES)
-    many = members.join(crowded, "key", "left_semi").select("paragraph").distinct()
-    parted = stored(texts.join(many, "paragraph", "left_semi")
-                    .select(F.explode(_band_keys(F.col("words"))).alias("key"), "paragraph"), "line-bands")
-    pairs = _pairs(members.join(crowded, "key", "left_anti")).unionByName(_pairs(parted)).distinct()
-    # Shingles are made once for each line, not for each pair.
-    sets = stored(texts.select("paragraph", _distinct_shingles(F.col("words")).alias("shingles")), "line-shingles")
-    common = F.size(F.array_intersect("shingles_a", "shingles_b"))
-    return (pairs.join(sets.select(F.col("paragraph").alias("a"), F.col("shingles").alias("shingles_a")), "a")
-            .join(sets.select(F.col("paragraph").alias("b"), F.col("shingles").alias("shingles_b")), "b")
-            .where(common >= SIMILARITY * (F.size("shingles_a") + F.size("shingles_b") - common)).select("a", "b"))
+    banded = lines.select(F.explode("bands").alias("band"), "key").distinct()
+    firsts = (banded.groupBy("band").agg(F.min("key").alias("first"), F.max("key").alias("last"))
+              .where("first != last").drop("last"))
+    members = scratch.stored(banded.join(firsts, "band"), "members")
+    sets = scratch.stored(lines.join(members.select("key").distinct(), "key", "left_semi")
+                          .groupBy("key").agg(F.first("shingles").alias("shingles")), "sets")
+    pairs = members.where("key != first").select(F.col("key").alias("a"), F.col("first").alias("b")).distinct()
+    links = (pairs.join(sets.select(F.col("key").alias("a"), F.col("shingles").alias("shingles_a")), "a")
+             .join(sets.select(F.col("key").alias("b"), F.col("shingles").alias("shingles_b")), "b")
+             .mapInPandas(_alike_pairs, "a long, b long"))
+    links = scratch.stored(links, "links")
+    labelled = scratch.stored(_labelled(members.drop("first"), connected_components(links)), "labelled")
+    bridges = _unsettled(labelled, sets).applyInPandas(_bridges, "a long, b long")
+    return connected_components(links.unionByName(scratch.stored(bridges, "bridges")))
 
 
 def repeated_passages(documents: DataFrame) -> DataFrame:
@@ -242,23 +243,32 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
 
     Spans are in code points, the end exclusive; overlapping ones are merged.
     ``first_doc_id`` has the earliest document of the cluster, the one that keeps the
-    passage; a missing id counts as smallest. Every repeat of 50 words or more is
-    found, however often a document has it, as are near ones that hold alike paragraphs. Lines of
-    25 words or more are found whole when four fifths of their shingles repeat. Null and short texts have no
-    paragraphs. Rows that repeat both id and text count as one document.
+    passage; a missing id counts as smallest. Every repeat of 50 words or more is found,
+    however often a document has it. Lines of 25 words or more are found whole when four
+    fifths of their shingles repeat. Null and short texts have no passages. Rows that
+    repeat both id and text count as one document. Further columns are left out.
     """
-    met, cut = shared_paragraphs(documents)
-    clusters = connected_components(alike_paragraphs(met, cut).unionByName(alike_lines(met, cut)))
-    places = (cut.drop("start", "line", "words").distinct().join(clusters, F.col("paragraph") == F.col("node"), "left")
-              .select(F.struct("doc_id", "row").alias("document"), "from", "to",
-                      F.coalesce("root", "paragraph").alias("cluster")))
-    firsts = places.groupBy("cluster").agg(F.min("document").alias("first"))
-    repeats = places.join(firsts, "cluster").where("document != first")
+    scratch = Scratch(documents.sparkSession, "passages")
+    every = scratch.stored(passages(documents), "all")
+    clusters = line_clusters(every.where("bands IS NOT NULL").select("key", "bands", "shingles"), scratch)
+    place = ["key", "row", "from", "to"]
+    places = (_labelled(every.where("bands IS NOT NULL").select(place), clusters)
+              .unionByName(every.where("bands IS NULL").select(*place, F.col("key").alias("root"))).drop("key"))
+    several = (places.groupBy("root").agg(F.min("row").alias("a"), F.max("row").alias("b")).where("a != b").select("root"))
+    ids = documents.select("doc_id", _row().alias("row")).distinct()
+    shared = scratch.stored(places.join(several, "root", "left_semi").join(ids, "row")
+                            .select("root", "from", "to", F.struct("doc_id", "row").alias("document")), "shared")
+    scratch.remove("all", "members", "sets", "links", "labelled", "bridges")
+    firsts = shared.groupBy("root").agg(F.min("document").alias("first"))
+    repeats = shared.join(firsts, "root").where("document != first")
     # The spans of one pair of documents, merged where they touch.
     merged = repeats.groupBy("document", "first").agg(F.array_sort(F.collect_set(F.struct("from", "to"))).alias("spans"))
-    return merged.select("document.doc_id", F.explode(_merge(F.col("spans"))).alias("span"),
-                         F.col("first.doc_id").alias("first_doc_id")).select(
-        "doc_id", F.col("span.from").alias("start"), F.col("span.to").alias("end"), "first_doc_id")
+    found = scratch.stored(
+        merged.select("document.doc_id", F.explode(_merge(F.col("spans"))).alias("span"),
+                      F.col("first.doc_id").alias("first_doc_id"))
+        .select("doc_id", F.col("span.from").alias("start"), F.col("span.to").alias("end"), "first_doc_id"), "found")
+    scratch.remove("shared")
+    return found
 
 
 def _merge(spans: Column) -> Column:
