@@ -23,6 +23,10 @@ def stored(frame: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+# Shuffle files otherwise stay on the executors' disks until the driver collects its garbage.
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 class Scratch:
     """Tables that one run keeps in a folder of its own and removes once they have served."""
 
@@ -31,9 +35,17 @@ class Scratch:
         self.folder = f"{work_dir(spark)}/{label}-{uuid.uuid4().hex}"
 
     def stored(self, frame: DataFrame, name: str) -> DataFrame:
-        """Write a frame under a name that is new in this run, and read it back."""
+        """Write a frame under a name that is new in this run, and read it back.
+
+        The shuffle files that the frame took are removed once it is written.
+        """
         path = f"{self.folder}/{name}"
-        frame.write.parquet(path)
+        before = self.spark.conf.get(_CLEANUP)
+        self.spark.conf.set(_CLEANUP, "true")
+        try:
+            frame.write.parquet(path)
+        finally:
+            self.spark.conf.set(_CLEANUP, before)
         return self.spark.read.schema(frame.schema).parquet(path)
 
     def remove(self, *names: str) -> None:

@@ -222,7 +222,7 @@ def line_clusters(lines: DataFrame, scratch: Scratch) -> DataFrame:
     of copies of one line. In bands that still hold several clusters, all lines of
     different clusters are compared.
     """
-    banded = lines.select(F.explode("bands").alias("band"), "key").distinct()
+    banded = lines.select("key", "bands").dropDuplicates(["key"]).select(F.explode("bands").alias("band"), "key")
     firsts = (banded.groupBy("band").agg(F.min("key").alias("first"), F.max("key").alias("last"))
               .where("first != last").drop("last"))
     members = scratch.stored(banded.join(firsts, "band"), "members")
