@@ -1,10 +1,10 @@
 """Benchmark items that leaked into documents, edited copies included.
 
-Pairs of neighbouring words of the items are the seeds. A copy that scores high
-enough always shares a certain number of them with its item, so where a document has
-that many close together, the words around them are a passage that may hold the
-item. A Smith-Waterman alignment then scores how much of the item the passage has in
-order.
+Pairs of neighbouring words of the items are the seeds. A copy that scores high enough
+always shares a certain number of them with its item, so the pairs that occur in most
+items can be left out: of the others, each copy still has a few. Where a document has that
+many close together, the words around them are a passage that may hold the item. A
+Smith-Waterman alignment then scores how much of the item the passage has in order.
 """
 
 from __future__ import annotations
@@ -23,6 +23,8 @@ from tunestar.sources.tables import read_table
 
 SEED_WORDS = 2
 LEAST_SCORE = 0.5
+# Each copy of an item has at least so many of its seeds, where it has so many pairs at all.
+SEED_HITS = 3
 # Two words in common are no copy, however short the item.
 LEAST_WORDS = 3
 # Items are searched in blocks of about this many words, so that the seeds sent to
@@ -33,7 +35,11 @@ _CELLS = 1 << 20
 
 
 def words_of(text: str | None) -> list[str]:
-    return _WORD.findall((text or "").lower())
+    """Words in lower case, one for each word of the text as it is."""
+    text = text or ""
+    if "İ" in text:  # its lower case is two characters, which would part a word
+        return [word.lower() for word in _WORD.findall(text)]
+    return _WORD.findall(text.lower())
 
 
 def least_score(lengths: np.ndarray) -> np.ndarray:
@@ -41,9 +47,14 @@ def least_score(lengths: np.ndarray) -> np.ndarray:
     return np.maximum(np.ceil(lengths * LEAST_SCORE).astype(np.int64), LEAST_WORDS)
 
 
+def seed_hits(lengths: np.ndarray) -> np.ndarray:
+    """How many seeds of an item of so many words each of its copies has at least."""
+    return np.minimum(SEED_HITS, least_score(lengths) - 1)
+
+
 @dataclass(frozen=True)
 class Seeds:
-    """Word pairs of some benchmark items, each with an item it stands in and that item's length."""
+    """Rare word pairs of some benchmark items, each with an item it stands in and that item's length."""
 
     vocabulary: dict[str, int]
     keys: np.ndarray
@@ -68,28 +79,40 @@ def _pair_keys(numbers: np.ndarray, unknown: int) -> np.ndarray:
 
 
 def index_items(items: list[tuple[int, str]]) -> Seeds:
-    """All word pairs of numbered items, sorted by key."""
+    """The rarest word pairs of each numbered item, sorted by key.
+
+    A copy that scores ``n`` has at least ``n - 1`` of the item's pairs. Whichever pairs it
+    lacks, it has :func:`seed_hits` of the ones kept here.
+    """
     listed = [(number, words_of(text)) for number, text in items]
     vocabulary: dict[str, int] = {}
     for _, words in listed:
         for word in words:
             vocabulary.setdefault(word, len(vocabulary))
     keys = [_pair_keys(np.array([vocabulary[w] for w in words], np.int64), len(vocabulary)) for _, words in listed]
-    sizes = [len(k) for k in keys]
+    sizes = np.array([len(k) for k in keys], np.int64)
     key = np.concatenate([*keys, np.zeros(0, np.int64)])
-    order = np.argsort(key, kind="stable")
-    return Seeds(vocabulary, key[order],
-                 np.repeat(np.array([n for n, _ in listed], np.int64), sizes)[order],
-                 np.repeat(np.array([len(w) for _, w in listed], np.int64), sizes)[order])
+    length = np.repeat(np.array([len(w) for _, w in listed], np.int64), sizes)
+    item = np.repeat(np.array([n for n, _ in listed], np.int64), sizes)
+    _, of_key, uses = np.unique(key, return_inverse=True, return_counts=True)
+    order = np.lexsort((key, uses[of_key], item))
+    begins = np.flatnonzero(np.r_[True, item[order][1:] != item[order][:-1]]) if len(order) else np.zeros(0, np.int64)
+    place = np.arange(len(order)) - np.repeat(begins, np.diff(np.r_[begins, len(order)]))
+    kept = order[place < (length - least_score(length) + seed_hits(length))[order]]
+    # A pair that an item has twice is one seed.
+    _, once = np.unique(np.column_stack([key[kept], item[kept]]), axis=0, return_index=True)
+    kept = kept[once]
+    return Seeds(vocabulary, key[kept], item[kept], length[kept])
 
 
 def find_passages(text: str | None, seeds: Seeds) -> list[tuple[int, int, int]]:
     """``(item, first word, end)`` of each run of words that may copy an item.
 
     Each error costs an alignment one point and parts at most one pair of its words in
-    common, so an alignment that scores ``n`` has at least ``n - 1`` whole pairs. It
-    spans at most one and a half times the item's words. Wherever so many pairs stand
-    that close, the passage takes in every alignment they can belong to.
+    common, so an alignment that scores ``n`` has at least ``n - 1`` whole pairs, and with
+    them :func:`seed_hits` seeds. It spans at most one and a half times the item's words.
+    Wherever so many seeds stand that close, the passage takes in every alignment they can
+    belong to.
     """
     words = words_of(text)
     keys = seeds.text_keys(words)
@@ -104,7 +127,7 @@ def find_passages(text: str | None, seeds: Seeds) -> list[tuple[int, int, int]]:
     order = np.lexsort((place, item))
     item, length, place = item[order], length[order], place[order]
     span = length + length // 2
-    last = np.arange(total) + least_score(length) - 2
+    last = np.arange(total) + seed_hits(length) - 1
     inside, last = last < total, np.minimum(last, total - 1)
     enough = np.flatnonzero(inside & (item[last] == item) & (place[last] - place <= span - SEED_WORDS))
     if not len(enough):
@@ -175,16 +198,22 @@ def _passages(text: Column, seeds: Seeds) -> Column:
     return cut(text)
 
 
-def _score(passages: pd.Series, items: pd.Series) -> pd.DataFrame:
-    item_words = [words_of(text) for text in items]
-    score, first, end = align([words_of(text) for text in passages], item_words)
-    spans = []
-    for text, a, b in zip(passages, first, end):
-        found = [m.span() for m in _WORD.finditer(text)]
-        spans.append((found[a][0], found[b - 1][1]) if a < b <= len(found) else (0, 0))
-    lengths = np.array([len(w) for w in item_words], np.int64)
-    return pd.DataFrame({"score": score / np.maximum(lengths, 1), "copied": score >= least_score(lengths),
-                         "start": [a for a, _ in spans], "end": [b for _, b in spans]})
+def _copies(passages: pd.Series, items: pd.Series) -> pd.Series:
+    """All copies of its item that a passage holds: the best one, then those beside it."""
+    words, item_words = [words_of(text) for text in passages], [words_of(text) for text in items]
+    least = least_score(np.array([len(w) for w in item_words], np.int64))
+    spans = [[m.span() for m in _WORD.finditer(text)] for text in passages]
+    found: list[list[dict]] = [[] for _ in words]
+    parts = [(n, 0, len(w)) for n, w in enumerate(words)]
+    while parts:
+        score, first, end = align([words[n][a:b] for n, a, b in parts], [item_words[n] for n, _, _ in parts])
+        copied = [(n, a, b, int(s), a + int(f), a + int(e)) for (n, a, b), s, f, e in zip(parts, score, first, end)
+                  if s >= least[n]]
+        parts = []
+        for n, a, b, s, f, e in copied:
+            found[n].append({"score": s / len(item_words[n]), "start": spans[n][f][0], "end": spans[n][e - 1][1]})
+            parts += [(n, c, d) for c, d in ((a, f), (e, b)) if d - c >= least[n]]
+    return pd.Series(found)
 
 
 def _in_block(items: DataFrame, block: int, blocks: int) -> DataFrame:
@@ -197,9 +226,8 @@ def leaked_items(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     ``score`` is the best alignment's score divided by the item's words: 1 for a
     copy, less for each word changed. Every passage is found whose alignment scores at
     least half of the item's words and no less than three, with the span it aligns
-    in, in code points; copies of one item that lie close together give one row, for
-    the best. Words are runs of letters and digits,
-    case doesn't count. Items of fewer than three words and null texts are never
+    in, in code points. Each copy gives a row, also where several lie close together.
+    Words are runs of letters and digits, case doesn't count. Items of fewer than three words and null texts are never
     found. Repeated rows, of documents or items, give repeated rows; ids may be null.
     """
     items = stored(benchmark.select("item_id", "text", F.monotonically_increasing_id().alias("item")), "items")
@@ -218,10 +246,10 @@ def leaked_items(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
                     (("item", "long"), ("from", "int"), ("to", "int"), ("passage", "string")))).limit(0)
     for more in found[1:]:
         passages = passages.unionByName(more)
-    score = F.pandas_udf(_score, "score double, copied boolean, start int, end int")
+    copies = F.pandas_udf(_copies, "array<struct<score: double, start: int, end: int>>")
     scored = (passages.join(items, "item")
-              .select("doc_id", "item_id", "from", score("passage", "text").alias("aligned")))
-    return scored.where("aligned.copied").select(
+              .select("doc_id", "item_id", "from", F.explode(copies("passage", "text")).alias("aligned")))
+    return scored.select(
         "doc_id", "item_id", "aligned.score", (F.col("from") + F.col("aligned.start")).alias("start"),
         (F.col("from") + F.col("aligned.end")).alias("end"))
 
@@ -229,10 +257,13 @@ def leaked_items(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that hold no copy of a benchmark item, with all their columns.
 
-    Rows that share their id with a contaminated one go too; a missing id counts as one id.
+    Rows without an id, or with the same one, are told apart by their texts.
     """
-    leaked = stored(leaked_items(documents, benchmark).select(F.col("doc_id").alias("leaked_id")).distinct(), "leaked")
-    return documents.join(leaked, documents["doc_id"].eqNullSafe(leaked["leaked_id"]), "left_anti")
+    row = F.struct("doc_id", F.xxhash64("text").alias("body"))
+    leaked = stored(leaked_items(documents.select(row.alias("doc_id"), "text"), benchmark)
+                    .select(F.col("doc_id").alias("leaked")).distinct(), "leaked")
+    return documents.join(leaked, F.col("leaked.doc_id").eqNullSafe(documents["doc_id"])
+                          & (F.col("leaked.body") == F.xxhash64(documents["text"])), "left_anti")
 
 
 def documents_with_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
