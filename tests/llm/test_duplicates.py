@@ -239,3 +239,12 @@ def test_runs_of_words_have_the_same_hash_wherever_they_stand():
 def test_no_documents_repeat_no_passages(spark):
     assert substring_dedup.repeated_passages(frame(spark, [])).collect() == []
     assert substring_dedup.repeated_passages(frame(spark, [(1, None), (2, ""), (3, " \n"), (4, "a few words")])).collect() == []
+
+
+def test_a_forest_joins_what_all_pairs_join():
+    pairs = np.random.default_rng(4).integers(0, 300, (400, 2))
+    kept = substring_dedup._forest(pairs)
+    nodes = sorted(set(pairs.ravel().tolist()))
+    linked = [{frozenset(p) for p in some.tolist()} for some in (pairs, kept)]
+    roots = [groups_by_all_pairs(nodes, lambda a, b: frozenset((a, b)) in some) for some in linked]
+    assert roots[0] == roots[1] and len(kept) == len(nodes) - len(set(roots[0]))

@@ -164,8 +164,26 @@ def _alike_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield batch.loc[_alike(common, *sizes), ["a", "b"]]
 
 
+def _forest(pairs: np.ndarray) -> np.ndarray:
+    """The pairs without those whose ends earlier ones join already."""
+    root: dict[int, int] = {}
+
+    def find(node: int) -> int:
+        while (above := root.get(node, node)) != node:
+            root[node] = node = root.get(above, above)
+        return node
+
+    kept = []
+    for a, b in pairs.tolist():
+        one, other = find(a), find(b)
+        if one != other:
+            root[max(one, other)] = min(one, other)
+            kept.append((a, b))
+    return np.array(kept, np.int64).reshape(-1, 2)
+
+
 def _bridges(cells: pd.DataFrame) -> pd.DataFrame:
-    """Alike lines of different clusters within the same band, one pair for each two clusters."""
+    """Pairs of clusters with alike lines in the same band, as few as join all that belong together."""
     found = [np.zeros((0, 2), np.int64)]
     for _, lines in cells.groupby(["band", "few", "many"]):
         left, right = lines[lines["of_few"]], lines[~lines["of_few"]]
@@ -179,7 +197,7 @@ def _bridges(cells: pd.DataFrame) -> pd.DataFrame:
             a, b = np.nonzero(_alike(common, sizes[0][rows, None], sizes[1][None, :])
                               & (roots[0][rows, None] != roots[1][None, :]))
             found.append(np.unique(np.column_stack([roots[0][rows][a], roots[1][b]]), axis=0))
-    return pd.DataFrame(np.unique(np.concatenate(found), axis=0), columns=["a", "b"])
+    return pd.DataFrame(_forest(np.unique(np.concatenate(found), axis=0)), columns=["a", "b"])
 
 
 def _unsettled(labelled: DataFrame, sets: DataFrame) -> GroupedData:
