@@ -11,7 +11,7 @@ from tests.compare import assert_same_columns, assert_same_rows, duck
 from tunestar.plans import loading
 from tunestar.plans.star import build_star
 from tunestar.sources.tables import Store
-from tunestar.streaming import arrivals, landed, sales
+from tunestar.streaming import arrivals, landed, lateness, sales
 
 
 def _land(df, folder, parts):
@@ -94,3 +94,17 @@ def test_late_arrivals_match_reference_sql(spark, small_dir):
     con = duck(small_dir)
     assert_same_columns(found, con, sql)
     assert_same_rows(found, con, sql, ordered=False)
+
+
+def test_daily_sales_have_open_days_but_no_late_invoices(spark, tmp_path):
+    # Invoices made up for the test, each landing in a file of its own.
+    days = ["2024-01-10", "2024-06-10", "2024-06-11", "2024-01-11", "2024-06-10"]
+    source, schema = f"{tmp_path}/invoices", "invoice_id long, invoice_date timestamp_ntz"
+    for number, day in enumerate(days):
+        row = (number, datetime.datetime.fromisoformat(f"{day} 12:00:00"))
+        spark.createDataFrame([row], schema).coalesce(1).write.mode("append").parquet(source)
+    lines = spark.createDataFrame([(n, 2.0, 1) for n in range(len(days))], "invoice_id long, unit_price double, quantity int")
+    found = lateness.run_daily_sales(spark, source, lines, f"{tmp_path}/out", f"{tmp_path}/state",
+                                     spark.read.parquet(source).schema)
+    assert {(str(r.day), r.invoices, float(r.revenue)) for r in found.collect()} == {
+        ("2024-01-10", 1, 2.0), ("2024-06-10", 2, 4.0), ("2024-06-11", 1, 2.0)}

@@ -108,15 +108,19 @@ def quarantine_invoice_lines(spark: SparkSession, data_dir: str,
                              out_dir: str | None = None) -> DataFrame:
     """Write accepted lines and quarantined lines (with reasons) as two tables.
 
-    The classification runs once and is written once, partitioned by outcome:
-    ``<out>/invoice_line_checked/outcome=accepted`` is the clean table and
-    ``outcome=quarantined`` the quarantine. A rerun replaces both.
+    ``<out>/invoice_line`` is the clean table, with the store's columns, and
+    ``<out>/invoice_line_quarantine`` the other one. Lines are classified once. A rerun
+    replaces both tables.
     """
-    out = (out_dir or work_dir(spark) + "/quality") + "/invoice_line_checked"
-    checked = classify_invoice_lines(Store(spark, data_dir)).withColumn(
-        "outcome", F.when(F.col("reason").isNull(), "accepted").otherwise("quarantined"))
-    checked.write.mode("overwrite").partitionBy("outcome").parquet(out)
-    return spark.read.parquet(out).drop("outcome")
+    out = out_dir or work_dir(spark) + "/quality"
+    work_dir(spark)
+    checked = classify_invoice_lines(Store(spark, data_dir)).checkpoint()
+    accepted = F.col("reason").isNull()
+    clean, quarantine = f"{out}/invoice_line", f"{out}/invoice_line_quarantine"
+    checked.where(accepted).drop("reason").write.mode("overwrite").parquet(clean)
+    checked.where(~accepted).write.mode("overwrite").parquet(quarantine)
+    return (spark.read.parquet(clean).withColumn("reason", F.lit(None).cast("string"))
+            .unionByName(spark.read.parquet(quarantine)))
 
 
 def invoice_total_reconciliation(store: Store) -> DataFrame:
