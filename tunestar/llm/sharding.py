@@ -15,6 +15,8 @@ from tunestar.llm.storage import stored
 from tunestar.sources.tables import read_table
 
 SHARD_BYTES = 64 << 20
+# Leading bits of a document's hash that follow from the document alone: enough for a petabyte.
+CONTENT_BITS = 24
 
 
 def _prefix(depth: int) -> Column:
@@ -40,12 +42,17 @@ def build_directory(rows: DataFrame, limit: int) -> DataFrame:
 def assign_shards(documents: DataFrame, limit: int = SHARD_BYTES) -> DataFrame:
     """``doc_id, shard, bytes, shard_bytes`` of every document.
 
-    ``shard`` has the leading hash bits that the shard's documents share. No shard has
+    ``shard`` has the leading hash bits that the shard's documents share. They follow from
+    a document's id and text, so that new documents only ever split shards. No shard has
     more than ``limit`` bytes of text, unless one document alone does. Null texts have no
-    bytes; repeated rows are dealt out like any others; further columns are ignored.
+    bytes; rows that repeat both id and text are told apart by later bits, so that they
+    can be dealt out too; further columns are ignored.
     """
+    content, row = F.xxhash64("doc_id", "text"), F.xxhash64(F.monotonically_increasing_id())
+    hashed = F.shiftleft(F.shiftrightunsigned(content, 64 - CONTENT_BITS), 64 - CONTENT_BITS).bitwiseOR(
+        F.shiftrightunsigned(row, CONTENT_BITS))
     rows = stored(documents.select(
-        "doc_id", F.xxhash64(F.monotonically_increasing_id(), "doc_id").alias("hash"),
+        "doc_id", hashed.alias("hash"),
         F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("bytes")), "rows-to-shard")
     directory = build_directory(rows, limit)
     depths = sorted(r["depth"] for r in directory.select("depth").distinct().collect()) or [0]
