@@ -1,12 +1,15 @@
 """Log-probability of texts under a hashed maximum-entropy language model.
 
-The softmax is factored by classes: the model first predicts the class of the next
-word from the words before it, then the word within its class. The most frequent
-words have a class each; all others share one with the words that end alike. Features of
-the class are the word before (an n-gram), both words before (a longer one) and the
-word before the last (a skip), each hashed to a row of weights. Within a class, words
-are as likely as they are frequent; a part of every count is set aside for words that
-training has not seen.
+The softmax is factored by classes. All words form one class, which splits into up to
+sixteen smaller ones, and so on down to single words; the model chooses one part after the
+other. Its features are the word before (an n-gram), both words before (a longer one) and
+the word before the last (a skip). Each is hashed, together with the class to be split, to a
+row of weights, one for each part. Without any feature, a part is as likely as its words are
+frequent.
+
+The frequent words stand in classes of their own. All others share one class, in which they
+are as likely as they are frequent. It also holds one unknown word, which stands for all
+words that training has not seen, so that the chances of all words add up to 1.
 """
 
 from __future__ import annotations
@@ -22,16 +25,18 @@ from pyspark.sql import functions as F
 from tunestar.llm.storage import stored
 from tunestar.sources.tables import read_table
 
-CLASSES = 64
-WORD_CLASSES = 32
-WEIGHT_ROWS = 1 << 13
-FEATURES = 4
-STEPS = 10
+# A class splits into at most this many parts.
+PARTS_OF_CLASS = 16
+# The weights grow with the training texts up to this many rows, 64 MB.
+MOST_WEIGHT_ROWS = 1 << 20
+LEARNING_RATE = 0.15
 # Up to this many of the most frequent words have their counts sent to the executors.
 FREQUENT_WORDS = 1 << 18
 PARTS, HELD_OUT_PART = 7, 2
 
 _PIECE = 1 << 20
+_TOGETHER = 1 << 12  # so many words are scored at a time: their tables fit the processor's cache
+_STEP = 1 << 14  # words in each gradient step
 _END = np.uint64(1)  # stands for the end of a text, which counts as a word
 _BASE = 0x9E3779B97F4A7C15
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -43,11 +48,10 @@ _SPACE = np.isin(np.arange(256), [32, *range(9, 14)])
 class Words:
     """Words of some texts, one after the other, each text closed by its end.
 
-    ``key`` is a 64-bit hash, ``ending`` the last two bytes, ``text`` the number of the text.
+    ``key`` is a 64-bit hash, ``text`` the number of the text.
     """
 
     key: np.ndarray
-    ending: np.ndarray
     text: np.ndarray
 
 
@@ -84,14 +88,11 @@ class WordReader:
         sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(self.bytes[codes] * self.up[:len(codes)])])
         key = (sums[end] - sums[start]) * self.down[start]
         key = (key ^ (key >> np.uint64(32))) * np.uint64(_BASE)
-        last = codes[end - 1].astype(np.int64)
-        before = np.where(end - start > 1, codes[end - 2], 0)
-        ending = last * 256 + before
         # The end of each text stands behind its last word.
         closed = np.cumsum([len(text) + 1 for text in texts])
         behind = np.searchsorted(start, closed)
         text = np.repeat(np.arange(len(texts)), np.diff(behind, prepend=0) + 1)
-        return Words(np.insert(key, behind, _END), np.insert(ending, behind, 0), text)
+        return Words(np.insert(key, behind, _END), text)
 
 
 def _pieces(texts: pd.Series) -> Iterator[tuple[int, list[bytes]]]:
@@ -118,170 +119,228 @@ def _count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         read = [reader.read(piece) for _, piece in _pieces(batch["text"])]
         if read:
-            key, first, count = np.unique(np.concatenate([w.key for w in read]), return_index=True, return_counts=True)
-            yield pd.DataFrame({"word": key.view(np.int64), "count": count,
-                                "ending": np.concatenate([w.ending for w in read])[first].astype(np.int32)})
+            key, count = np.unique(np.concatenate([w.key for w in read]), return_counts=True)
+            yield pd.DataFrame({"word": key.view(np.int64), "count": count})
 
 
 def word_counts(texts: DataFrame) -> DataFrame:
-    """``(word, ending, count)`` for every word of the texts; words stand as 64-bit hashes."""
-    return (texts.select("text").mapInPandas(_count_words, "word long, count long, ending int")
-            .groupBy("word").agg(F.min("ending").alias("ending"), F.sum("count").alias("count")))
+    """``(word, count)`` for every word of the texts; words stand as 64-bit hashes."""
+    return (texts.select("text").mapInPandas(_count_words, "word long, count long")
+            .groupBy("word").agg(F.sum("count").alias("count")))
+
+
+@dataclass(frozen=True)
+class Classes:
+    """Nested classes of words, numbered from the one that holds all.
+
+    ``split[d][w]`` is the class from which word ``w`` is chosen in step ``d``, -1 once it
+    stands alone, and ``part[d][w]`` the part of that class to choose. ``share`` has the
+    logarithm of each part's share in its class, minus infinity for parts that don't exist.
+    """
+
+    split: np.ndarray
+    part: np.ndarray
+    share: np.ndarray
+
+
+def nest_classes(counts: np.ndarray) -> Classes:
+    """Split words, most frequent first, into parts of about equal counts until each stands alone."""
+    words = np.argsort(-counts, kind="stable")
+    begins = np.arange(len(words)) == 0
+    splits, parts, shares, known = [], [], [], 0
+    while len(words):
+        first = np.flatnonzero(begins)
+        of = np.cumsum(begins) - 1
+        size, count = np.bincount(of)[of], counts[words].astype(np.float64)
+        total = np.add.reduceat(count, first)
+        before = np.cumsum(count) - count
+        rank = np.arange(len(words)) - first[of]
+        even = (before - before[first][of]) * PARTS_OF_CLASS // total[of]
+        part = np.where(size <= PARTS_OF_CLASS, rank, even)
+        # Number the parts of a class without gaps.
+        begins = begins | (np.diff(part, prepend=-1) != 0)
+        run = np.cumsum(begins) - 1
+        part = run - run[first][of]
+        split, chosen = np.full(len(counts), -1, np.int32), np.zeros(len(counts), np.int8)
+        split[words], chosen[words] = known + of, part
+        share = np.bincount(of * PARTS_OF_CLASS + part, count, len(first) * PARTS_OF_CLASS).reshape(len(first), -1)
+        with np.errstate(divide="ignore"):
+            shares.append(np.log(share / total[:, None]).astype(np.float32))
+        splits.append(split)
+        parts.append(chosen)
+        known += len(first)
+        more = np.bincount(run)[run] > 1
+        words, begins = words[more], begins[more]
+    return Classes(np.stack(splits), np.stack(parts), np.concatenate(shares))
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Counts of the frequent words, and the class of every word."""
+    """Counts of the frequent words, the classes, and how likely the unknown word is among the rare ones."""
 
     tokens: int
     words: int
     frequent: np.ndarray
     counts: np.ndarray
-    single: np.ndarray
-    of_ending: np.ndarray
-    class_size: np.ndarray
-    unseen: np.ndarray
+    classes: Classes
+    rare: float
+    unknown: float
     set_aside: float
 
-    def classes(self, words: Words) -> np.ndarray:
-        """Class of each word: its own one, or that of its ending. The end of a text has class 0."""
-        at = np.minimum(np.searchsorted(self.single, words.key), len(self.single) - 1)
-        return np.where(self.single[at] == words.key, at, self.of_ending[words.ending])
+    def find(self, words: Words) -> np.ndarray:
+        """Number of each word; all words that aren't frequent have the last one."""
+        at = np.searchsorted(self.frequent, words.key)
+        return np.where(np.append(self.frequent, np.uint64(0))[at] == words.key, at, len(self.frequent))
 
 
 def learn_vocabulary(counts: DataFrame) -> Vocabulary:
-    """Choose the classes from the counts of all words."""
-    endings = (counts.where(F.col("word") != int(_END)).groupBy("ending")
-               .agg(F.sum("count").alias("count"), F.count("*").alias("words"),
-                    F.count_if(F.col("count") == 1).alias("once"), F.count_if(F.col("count") == 2).alias("twice"))
-               .toPandas())
+    """Choose the frequent words and nest the classes, from the counts of all words."""
     # Eight steps for each doubling of the count: few rows however large the counts.
     step = F.floor(F.log2("count") * 8)
-    steps = counts.groupBy(step.alias("step")).count().orderBy(F.desc("step")).toPandas()
-    fits = steps["step"][steps["count"].cumsum() <= FREQUENT_WORDS]
+    steps = (counts.groupBy(step.alias("step")).agg(F.count("*").alias("words"), F.sum("count").alias("count"))
+             .orderBy(F.desc("step")).toPandas())
+    once, twice = (int(steps["words"][steps["step"] == at].sum()) for at in (0, 8))
+    tokens, words = int(steps["count"].sum()), int(steps["words"].sum())
+    # A word seen once says little about what it follows: it always counts as rare.
+    fits = steps["step"][(steps["words"].cumsum() <= FREQUENT_WORDS) & (steps["step"] > 0)]
     frequent = (counts.where(step >= int(fits.min())) if len(fits) else counts.limit(0)).toPandas()
     frequent["word"] = frequent["word"].to_numpy(np.int64).view(np.uint64)
     frequent = frequent.sort_values("word")
-
-    words = frequent[frequent["word"] != _END]
-    chosen = words.sort_values(["count", "word"], ascending=[False, True]).head(WORD_CLASSES - 1).sort_values("word")
-    shared = endings.set_index("ending")[["count", "words"]].astype(np.int64)
-    shared = shared.sub(chosen.groupby("ending")["count"].agg(count="sum", words="count"), fill_value=0)
-    largest = shared.sort_values("count", ascending=False, kind="stable").index[:CLASSES - WORD_CLASSES - 1]
-    of_ending = np.full(1 << 16, CLASSES - 1, np.int64)
-    of_ending[largest.to_numpy(np.int64)] = WORD_CLASSES + np.arange(len(largest))
-    once, twice = int(endings["once"].sum()), int(endings["twice"].sum())
+    known = frequent["count"].to_numpy(np.int64)
+    # Each rare word gives a part of its count to the unknown one, which has one more of its own.
     set_aside = float(np.clip(once / max(once + 2 * twice, 1), 0.1, 0.9))
-    # A class of its own has one word and none unseen.
-    size, unseen = np.ones((2, CLASSES))
-    classes = of_ending[shared.index.to_numpy(np.int64)]
-    np.add.at(size, classes, shared["count"].to_numpy(np.float64))
-    np.add.at(unseen, classes, set_aside * shared["words"].to_numpy(np.float64))
-    # No word hashes to less than the end of a text, so that is first.
-    single = np.concatenate([[_END], chosen["word"].to_numpy(np.uint64)])
-    ends = counts.where(F.col("word") == int(_END)).agg(F.sum("count")).first()[0] or 0
-    return Vocabulary(int(endings["count"].sum()) + ends, int(endings["words"].sum()) + (ends > 0),
-                      frequent["word"].to_numpy(np.uint64), frequent["count"].to_numpy(np.int64),
-                      single, of_ending, size, unseen, set_aside)
-
-
-def _events(words: Words, vocabulary: Vocabulary) -> np.ndarray:
-    """Number of each word's class and the classes of the two words before it."""
-    now = vocabulary.classes(words)
-    first = np.diff(words.text, prepend=-1) > 0
-    one = np.concatenate([[0], now[:-1]])  # before a text stands the end of another
-    two = np.where(first, 0, np.concatenate([[0], one[:-1]]))
-    return (two * CLASSES + one) * CLASSES + now
-
-
-def class_events(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """``(context, counts)``: how often each class follows each pair of classes.
-
-    Words with the same features are counted together, so that the steps of the
-    training cost the same for any number of texts.
-    """
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        reader, counts = WordReader(), np.zeros(CLASSES ** 3, np.int64)
-        for batch in batches:
-            for _, piece in _pieces(batch["text"]):
-                counts += np.bincount(_events(reader.read(piece), vocabulary), minlength=len(counts))
-        seen = np.flatnonzero(counts)
-        yield pd.DataFrame({"context": seen // CLASSES, "follows": seen % CLASSES, "count": counts[seen]})
-
-    return (texts.select("text").mapInPandas(count, "context int, follows int, count long")
-            .groupBy("context", "follows").agg(F.sum("count").alias("count"))
-            .groupBy("context").agg(F.map_from_entries(F.collect_list(F.struct("follows", "count"))).alias("counts")))
-
+    rare = tokens - int(known.sum()) + 1
+    return Vocabulary(tokens, words, frequent["word"].to_numpy(np.uint64), known, nest_classes(np.append(known, rare)),
+                      rare, 1 + set_aside * (words - len(known)), set_aside)
 
-def feature_rows(context: np.ndarray) -> np.ndarray:
-    """Rows of weights that the features of each context are hashed to, one column a feature."""
-    two, one = context // CLASSES, context % CLASSES
-    features = np.stack([np.zeros_like(context), 1 + one, 1 + CLASSES + two, 1 + 2 * CLASSES + context], axis=1)
-    mixed = features.astype(np.uint64) * np.uint64(_BASE)
-    return (mixed >> np.uint64(64 - WEIGHT_ROWS.bit_length() + 1)).astype(np.int64)
 
+def features(words: Words) -> np.ndarray:
+    """Hashes of the word before, the one before that, and both, one row for each kind."""
+    one = np.concatenate([[_END], words.key[:-1]])  # before a text stands the end of another
+    two = np.where(np.diff(words.text, prepend=-1) > 0, _END, np.concatenate([[_END], one[:-1]]))
+    hashed = np.stack([one, two * np.uint64(3) + np.uint64(1), (one ^ (two >> np.uint64(7))) * np.uint64(5) + two])
+    hashed = (hashed ^ (hashed >> np.uint64(29))) * np.uint64(_BASE)
+    return hashed ^ (hashed >> np.uint64(32))
 
-def log_chances(context: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """Natural logarithm of each class's probability in each context."""
-    sums = weights[feature_rows(context)].sum(axis=1)
-    sums -= sums.max(axis=1, keepdims=True)
-    return sums - np.log(np.exp(sums).sum(axis=1, keepdims=True))
 
+def choices(hashed: np.ndarray, number: np.ndarray, classes: Classes, weights: np.ndarray) -> Iterator[tuple]:
+    """The choices that lead to each word, one step after the other for a few thousand words at a time.
 
-def train(events: DataFrame) -> np.ndarray:
-    """Weights of the features, by gradient steps over all contexts.
-
-    The executors sum up, for each weight, how often its feature and class occur
-    together and how often the model expects them to. The gradient is the difference;
-    its step here is that of the logarithms, shared out among the features of a word,
-    which never makes the fit worse. What reaches the driver is bounded by the number
-    of weights.
+    Each step gives the words that have one, the rows of weights of their features, the
+    part that is right, and the logarithm of every part's probability.
+    """
+    shift = np.uint64(64 - len(weights).bit_length() + 1)
+    for start, split, part in ((start, *step) for start in range(0, len(number), _TOGETHER)
+                               for step in zip(classes.split, classes.part)):
+        of = split[number[start:start + _TOGETHER]]
+        at = np.flatnonzero(of >= 0)
+        of, at = of[at], at + start
+        rows = ((hashed[:, at] + of.astype(np.uint64) * np.uint64(_BASE)) * np.uint64(_BASE) >> shift).astype(np.int64)
+        sums = classes.share.take(of, axis=0)
+        for row in rows:
+            sums += weights.take(row, axis=0)
+        sums -= np.log(np.exp(sums) @ np.ones((PARTS_OF_CLASS, 1), np.float32))
+        yield at, rows, part[number[at]], sums
+
+
+def log_chances(words: Words, number: np.ndarray, classes: Classes, weights: np.ndarray) -> np.ndarray:
+    """Natural logarithm of the probability of each word, or of its class if it is rare."""
+    total = np.zeros(len(number))
+    for at, _, part, chances in choices(features(words), number, classes, weights):
+        total[at] += chances[np.arange(len(at)), part]
+    return total
+
+
+class Learner:
+    """Weights on their way through one part of the texts."""
+
+    def __init__(self, weights: np.ndarray):
+        self.weights = weights.copy()
+        self.squares = np.ones_like(weights)
+        self.slopes = np.zeros_like(weights)
+        self.uses = np.zeros(len(weights), np.int64)
+
+    def learn(self, words: Words, number: np.ndarray, classes: Classes) -> None:
+        """Gradient steps over some words. Weights that have moved much move less."""
+        hashed = features(words)
+        for start in range(0, len(number), _STEP):
+            self._step(hashed[:, start:start + _STEP], number[start:start + _STEP], classes)
+
+    def _step(self, hashed: np.ndarray, number: np.ndarray, classes: Classes) -> None:
+        touched = []
+        for at, rows, part, chances in choices(hashed, number, classes, self.weights):
+            slope = -np.exp(chances)
+            slope[np.arange(len(at)), part] += 1
+            for row in rows:
+                cells = (row[:, None] * PARTS_OF_CLASS + np.arange(PARTS_OF_CLASS)).ravel()
+                np.add.at(self.slopes.reshape(-1), cells, slope.ravel())
+            touched.append(rows.ravel())
+        uses = np.bincount(np.concatenate(touched), minlength=len(self.uses))
+        used = np.flatnonzero(uses)
+        slope = self.slopes[used]
+        self.slopes[used] = 0
+        self.squares[used] += slope ** 2
+        self.weights[used] += LEARNING_RATE * slope / np.sqrt(self.squares[used])
+        self.uses += uses
+
+
+_BLOCK = 1 << 10
+
+
+def train(texts: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
+    """Weights of the features, by gradient steps over all texts.
+
+    Every task takes steps through its own texts. Each row of weights then moves by the mean
+    of its moves in all tasks, weighted by how often they used it. The executors add up these
+    moves block by block; what reaches the driver is as large as the weights.
     """
-    weights = np.zeros((WEIGHT_ROWS, CLASSES))
-    for _ in range(STEPS):
-
-        def slopes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            found, expected = np.zeros((2, WEIGHT_ROWS, CLASSES))
-            touched = np.zeros(WEIGHT_ROWS, bool)
-            for batch in batches:
-                context = batch["context"].to_numpy(np.int64)
-                seen = np.zeros((len(batch), CLASSES))
-                for row, counts in zip(seen, batch["counts"]):
-                    row[list(counts)] = list(counts.values())
-                likely = np.exp(log_chances(context, weights)) * seen.sum(axis=1, keepdims=True)
-                for rows in feature_rows(context).T:
-                    np.add.at(found, rows, seen)
-                    np.add.at(expected, rows, likely)
-                    touched[rows] = True
-            rows = np.flatnonzero(touched)
-            yield pd.DataFrame({"row": rows, "found": [r.tobytes() for r in found[rows]],
-                                "expected": [r.tobytes() for r in expected[rows]]})
-
-        found, expected = np.zeros((2, *weights.shape))
-        for part in events.mapInPandas(slopes, "row int, found binary, expected binary").collect():
-            found[part["row"]] += np.frombuffer(part["found"])
-            expected[part["row"]] += np.frombuffer(part["expected"])
-        # One more of each keeps weights that rest on few words small.
-        weights = weights + np.log((found + 1) / (expected + 1)) / FEATURES
+    rows = min(MOST_WEIGHT_ROWS, max(_BLOCK, 1 << (vocabulary.tokens.bit_length() + 7) // 2))
+    weights = np.zeros((rows, PARTS_OF_CLASS), np.float32)
+
+    def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        reader, learner = WordReader(), Learner(weights)
+        for batch in batches:
+            for _, piece in _pieces(batch["text"]):
+                words = reader.read(piece)
+                learner.learn(words, vocabulary.find(words), vocabulary.classes)
+        for block in range(0, rows, _BLOCK):
+            uses = learner.uses[block:block + _BLOCK]
+            if uses.any():
+                moves = learner.weights[block:block + _BLOCK].astype(np.float16)
+                yield pd.DataFrame({"block": [block], "moves": [moves.tobytes()], "uses": [uses.tobytes()]})
+
+    def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sums: dict[int, list[np.ndarray]] = {}
+        for batch in batches:
+            for block, moves, uses in batch.itertuples(index=False):
+                moved, used = sums.setdefault(block, [np.zeros((_BLOCK, PARTS_OF_CLASS)), np.zeros((_BLOCK, 1))])
+                times = np.frombuffer(uses, np.int64)[:, None]
+                moved += np.frombuffer(moves, np.float16).reshape(moved.shape) * times
+                used += times
+        for block, (moved, used) in sums.items():
+            mean = (moved / np.maximum(used, 1)).astype(np.float32)
+            yield pd.DataFrame({"block": [block], "weights": [mean.tobytes()]})
+
+    learnt = texts.select("text").mapInPandas(learn, "block int, moves binary, uses binary")
+    for block, values in learnt.repartition("block").mapInPandas(add, "block int, weights binary").toPandas().itertuples(
+            index=False):
+        weights[block:block + _BLOCK] = np.frombuffer(values, np.float32).reshape(_BLOCK, -1)
     return weights
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Vocabulary, and the log10 probability of each class after each pair of classes."""
+    """Vocabulary, and the weights of the features."""
 
     vocabulary: Vocabulary
-    chances: np.ndarray
+    weights: np.ndarray
 
 
 def fit(texts: DataFrame) -> tuple[LanguageModel, DataFrame]:
     """Fit the model to all ``texts``; returns it with the counts of all words."""
     counts = stored(word_counts(texts), "word-counts")
     vocabulary = learn_vocabulary(counts)
-    weights = train(stored(class_events(texts, vocabulary).coalesce(8), "class-events"))
-    chances = log_chances(np.arange(CLASSES ** 2), weights) / np.log(10)
-    return LanguageModel(vocabulary, chances.ravel()), counts
+    return LanguageModel(vocabulary, train(texts, vocabulary)), counts
 
 
 def _score_frequent(documents: DataFrame, model: LanguageModel) -> DataFrame:
@@ -289,26 +348,21 @@ def _score_frequent(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         reader, vocabulary = WordReader(), model.vocabulary
-        within, unseen = np.log10(vocabulary.class_size), np.log10(vocabulary.unseen)
-        known, counts = np.append(vocabulary.frequent, np.uint64(0)), np.append(vocabulary.counts, 1)
-        plus_one, less = np.log10(counts + 1.0), np.log10(counts - vocabulary.set_aside)
+        plus_one = np.log10(np.append(vocabulary.counts, 0) + 1.0)
+        # Words that are not frequent count as unknown for now.
+        unknown = np.log10(vocabulary.unknown / vocabulary.rare)
         for batch in batches:
             scored = []
             for _, piece in _pieces(batch):
                 words = reader.read(piece)
-                at = np.searchsorted(vocabulary.frequent, words.key)
-                frequent = known[at] == words.key
-                events = _events(words, vocabulary)
-                own = events % CLASSES
-                # Words that are not frequent count as unseen for now.
-                chance = np.where(own < len(vocabulary.single), 0,
-                                  np.where(frequent, less[at], unseen[own]) - within[own])
+                number = vocabulary.find(words)
+                frequent = number < len(vocabulary.frequent)
+                chance = log_chances(words, number, vocabulary.classes, model.weights) / np.log(10)
                 total = lambda values: np.bincount(words.text, values, len(piece))
                 rest, of_text = words.key[~frequent].view(np.int64), words.text[~frequent]
                 scored.append(pd.DataFrame({
                     "tokens": total(None), "known": total(frequent).astype(np.int64),
-                    "base": total(np.where(frequent, plus_one[at], 0)),
-                    "score": total(model.chances[events] + chance),
+                    "base": total(plus_one[number]), "score": total(np.where(frequent, chance, chance + unknown)),
                     "rest": np.split(rest, np.searchsorted(of_text, np.arange(1, len(piece))))}))
             yield pd.concat(scored) if scored else pd.DataFrame(columns=["tokens", "known", "base", "score", "rest"])
 
@@ -322,19 +376,18 @@ def score_documents(documents: DataFrame, model: LanguageModel, counts: DataFram
 
     Words are runs of characters other than ASCII white space, with A-Z in lower case;
     the end of a text is one more. ``n_known`` of them occur in training.
+    ``score`` is the model's; every word that training has not seen counts as the unknown one.
     ``base_score`` takes the words as independent, with one added to each count. Null
     texts count as empty; repeated rows stay repeated; further columns are ignored.
     """
     rows = stored(_score_frequent(documents, model), "scored")
     vocabulary = model.vocabulary
-    # At most 65,536 endings.
-    unseen = F.broadcast(documents.sparkSession.createDataFrame(pd.DataFrame({
-        "ending": np.arange(1 << 16), "unseen": np.log10(vocabulary.unseen)[vocabulary.of_ending]})))
-    # A word without a count adds nothing: it was scored as unseen.
+    # A word without a count adds nothing: it was scored as unknown.
+    more = F.log10((F.col("count") - vocabulary.set_aside) / vocabulary.unknown)
     rest = (rows.select("row", F.explode("rest").alias("word")).groupBy("row", "word").agg(F.count("*").alias("times"))
-            .join(counts, "word").join(unseen, "ending").groupBy("row").agg(
+            .join(counts, "word").groupBy("row").agg(
                 F.sum("times").alias("known"), F.sum(F.col("times") * F.log10(F.col("count") + 1)).alias("base"),
-                F.sum(F.col("times") * (F.log10(F.col("count") - vocabulary.set_aside) - F.col("unseen"))).alias("score")))
+                F.sum(F.col("times") * more).alias("score")))
     size = float(vocabulary.tokens + vocabulary.words + 1)
     both = lambda column: F.col(f"rows.{column}") + F.coalesce(f"rest.{column}", F.lit(0))
     return rows.alias("rows").join(rest.alias("rest"), "row", "left").select(
