@@ -21,10 +21,9 @@ from tunestar.sources.tables import read_table
 SHINGLE_WORDS = 3
 MAX_BITS = 3
 
-# Reference fingerprints with two set bits each. Together they cover all 64
-# bits, so one changed bit moves the distance to exactly one of them relative to
-# the distance to zero.
-NARROW_PIVOTS = [3 << shift for shift in range(0, 64, 2)]
+# Reference fingerprints with one set bit each. A changed bit moves the distance to
+# exactly one of them relative to the distance to zero.
+NARROW_PIVOTS = [1 << shift for shift in range(64)]
 # Reference fingerprints with half of their bits set, in runs of 1 to 32 bits and
 # their shifted forms; distances to them rule out most chance meetings.
 WIDE_PIVOTS = [
@@ -78,8 +77,8 @@ def _distance(fp: str, pivot: int) -> Column:
 def pivot_table(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     """Distances of each fingerprint ``fp`` to the reference fingerprints.
 
-    ``narrow`` holds one number per group of narrow pivots, made of the distances
-    to them relative to the distance to zero; ``wide`` packs the distances to the
+    ``narrow`` holds one number per group of narrow pivots, which tells those that are
+    nearer than zero is; ``wide`` packs the distances to the
     wide pivots, one per byte. There are ``2 * max_bits`` groups: as each changed
     bit alters one group, two linked fingerprints agree in ``max_bits`` of them.
     """
@@ -87,8 +86,8 @@ def pivot_table(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     for g in range(2 * max_bits):
         number = F.lit(0).cast("long")
         for pivot in NARROW_PIVOTS[g::2 * max_bits]:
-            under = (F.bit_count("fp") + 2 - _distance("fp", pivot)) / 2
-            number = number * 3 + under.cast("long")
+            nearer = _distance("fp", pivot) < F.bit_count("fp")
+            number = number * 2 + nearer.cast("long")
         groups.append(number)
     wide = F.lit(0).cast("long")
     for pivot in WIDE_PIVOTS:
