@@ -248,3 +248,9 @@ def test_a_forest_joins_what_all_pairs_join():
     linked = [{frozenset(p) for p in some.tolist()} for some in (pairs, kept)]
     roots = [groups_by_all_pairs(nodes, lambda a, b: frozenset((a, b)) in some) for some in linked]
     assert roots[0] == roots[1] and len(kept) == len(nodes) - len(set(roots[0]))
+
+
+def test_tables_that_grow_with_the_documents_are_not_broadcast(spark):
+    documents = frame(spark, [(1, "a b c d"), (2, "a b c d"), (3, "e f g")])
+    plan = simhash.near_duplicate_groups(documents)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan

@@ -114,7 +114,7 @@ def linked_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFram
         F.abs(F.shiftright("l.wide", 8 * i).bitwiseAND(F.lit(255))
               - F.shiftright("r.wide", 8 * i).bitwiseAND(F.lit(255)))
         for i in range(len(WIDE_PIVOTS))))
-    return (left.join(right, F.expr("l.key = r.key AND l.fp < r.fp"))
+    return (left.join(right.hint("merge"), F.expr("l.key = r.key AND l.fp < r.fp"))
             .where(apart <= max_bits)
             .where(F.bit_count(F.col("l.fp").bitwiseXOR(F.col("r.fp"))) <= max_bits)
             .select(F.col("l.fp").alias("a"), F.col("r.fp").alias("b")).distinct())
@@ -124,14 +124,15 @@ def group_fingerprints(rows: DataFrame, id_column: str, max_bits: int = MAX_BITS
     """One row ``(fp, first_id)`` per distinct fingerprint of ``rows``.
 
     ``first_id`` is the smallest non-null id of any row whose fingerprint can be
-    reached over links. Copies are collapsed before anything is paired.
+    reached over links. Copies are collapsed before anything is paired. Every side of a
+    join grows with the documents, so none is broadcast from the driver.
     """
     prints = stored(rows.groupBy("fp").agg(F.min(id_column).alias("own_id")), "prints")
     roots = connected_components(linked_fingerprints(prints, max_bits))
-    rooted = (prints.join(roots, prints.fp == roots.node, "left")
+    rooted = (prints.join(roots.hint("merge"), prints.fp == roots.node, "left")
               .select("fp", "own_id", F.coalesce("root", "fp").alias("root")))
     firsts = rooted.groupBy("root").agg(F.min("own_id").alias("first_id"))
-    return rooted.join(firsts, "root").select("fp", "first_id")
+    return rooted.join(firsts.hint("merge"), "root").select("fp", "first_id")
 
 
 def near_duplicate_groups(documents: DataFrame, words: int = SHINGLE_WORDS,
@@ -145,7 +146,7 @@ def near_duplicate_groups(documents: DataFrame, words: int = SHINGLE_WORDS,
     """
     rows = stored(documents.select("doc_id", fingerprint(F.col("text"), words).alias("fp")), "rows")
     groups = group_fingerprints(rows, "doc_id", max_bits)
-    return rows.join(groups, "fp").select(
+    return rows.join(groups.hint("merge"), "fp").select(
         "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"),
         F.col("first_id").alias("component_id"))
 
@@ -167,7 +168,7 @@ def drop_near_duplicates(documents: DataFrame, words: int = SHINGLE_WORDS,
                     F.col("document.doc_id").alias("doc_id"), "row")
     groups = group_fingerprints(numbered.select("fp", rank.alias("rank")), "rank", max_bits)
     stay = groups.select(F.col("first_id.row").alias("row")).distinct()
-    return numbered.join(stay, "row", "left_semi").select("document.*")
+    return numbered.join(stay.hint("merge"), "row", "left_semi").select("document.*")
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,23 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunestar.folders import remove_own_folder
-from tunestar.session import work_dir
-
-
-def stored(frame: DataFrame, label: str) -> DataFrame:
-    """Write a frame to the shared work folder and read it back.
-
-    This cuts the lineage: a lost executor costs only the tasks it was running,
-    because later steps read files that every executor can reach.
-    """
-    spark = frame.sparkSession
-    path = f"{work_dir(spark)}/{label}-{uuid.uuid4().hex}"
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
-
-
-# Shuffle files otherwise stay on the executors' disks until the driver collects its garbage.
-_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+from tunestar.session import shuffles_removed, stored, work_dir
 
 
 class Scratch:
@@ -40,12 +24,8 @@ class Scratch:
         The shuffle files that the frame took are removed once it is written.
         """
         path = f"{self.folder}/{name}"
-        before = self.spark.conf.get(_CLEANUP)
-        self.spark.conf.set(_CLEANUP, "true")
-        try:
+        with shuffles_removed(self.spark):
             frame.write.parquet(path)
-        finally:
-            self.spark.conf.set(_CLEANUP, before)
         return self.spark.read.schema(frame.schema).parquet(path)
 
     def remove(self, *names: str) -> None:
@@ -64,7 +44,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     neighbour of a node to the node's smallest neighbour, the second does the
     same for its smaller neighbours. Both keep the components and shrink their
     depth, so the edges become one star per component after a number of rounds
-    that grows with the logarithm of its size.
+    that grows with the logarithm of its size. All joins are merge joins, as both sides grow
+    with the graph: a broadcast would gather them on the driver.
     """
     links = (edges.where("a != b")
              .select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root"))
@@ -83,13 +64,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _link_larger(links: DataFrame) -> DataFrame:
     both = links.unionByName(links.select(F.col("root").alias("node"), F.col("node").alias("root")))
     least = both.groupBy("node").agg(F.least("node", F.min("root")).alias("least"))
-    return (both.join(least, "node").where("root > node")
+    return (both.join(least.hint("merge"), "node").where("root > node")
             .select(F.col("root").alias("node"), F.col("least").alias("root")).distinct())
 
 
 def _link_smaller(links: DataFrame) -> DataFrame:
     least = links.groupBy("node").agg(F.min("root").alias("least"))
-    moved = (links.join(least, "node").where("root != least")
+    moved = (links.join(least.hint("merge"), "node").where("root != least")
              .select(F.col("root").alias("node"), F.col("least").alias("root")))
     return moved.unionByName(least.withColumnRenamed("least", "root")).distinct()
 
