@@ -5,8 +5,9 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from tunestar.plans import reports
+from tunestar.plans import market, reports, star
 
 
 def plan_of(frame) -> str:
@@ -30,3 +31,36 @@ def test_lines_are_summed_before_they_meet_the_track_dimension(spark, small_dir)
     on_the_way = [line for line in above if re.search(r"[A-Z]", line) and re.search(r"[A-Z]", line).start() < depth]
     names = [line for line in reversed(on_the_way) if "partial_sum(quantity" in line or "[track_id" in line]
     assert "partial_sum(quantity" in names[0]
+
+
+def test_the_cube_repeats_no_line_for_all_its_levels(spark, small_dir):
+    repeated = [line for line in plan_of(market.sales_cube_job(spark, small_dir)).splitlines() if " Expand [" in line]
+    # One list for each repetition, one around them and one of the columns.
+    assert repeated and all(line.count("[") <= 6 for line in repeated)
+
+
+@pytest.fixture
+def plain_shuffles(spark):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    yield
+    for key, value in before.items():
+        spark.conf.set(key, value)
+
+
+def test_several_tasks_share_the_lines_of_one_track(spark, plain_shuffles):
+    lines = spark.range(200).select(F.col("id").alias("invoice_id"), F.lit(1).cast("long").alias("track_id"))
+    known = star.lines_of_known_tracks(lines, spark.createDataFrame([(1,)], "track_id long"))
+    assert known.count() == 200 and known.select(F.spark_partition_id()).distinct().count() > 1
+
+
+def test_several_tasks_share_the_lines_of_one_clock_time(spark, plain_shuffles):
+    ids = spark.range(200).select(F.col("id").alias("invoice_id"), F.col("id").alias("invoice_line_id"))
+    midnight = F.lit("2024-01-01 00:00:00").cast("timestamp_ntz")
+    times = spark.createDataFrame([("00:00:00", 1), ("00:00:00", 2)], "__tod string, time_id long")
+    lines, dealt = star.spread_times(ids.withColumn("__tod", F.lit("00:00:00")), times,
+                                     ids.withColumn("invoice_date", midnight))
+    met = lines.join(dealt, ["__tod", "__part"])
+    assert met.count() == 400 and met.select(F.spark_partition_id()).distinct().count() > 1
