@@ -26,10 +26,10 @@ def test_sales_stream_restarts_without_loss_or_double_counting(spark, small_dir,
     src, state = str(tmp_path / "src"), str(tmp_path / "state")
     lines = Store(spark, small_dir).invoice_line
     _land(lines, src, 3)
-    sales.run_sales_stream(spark, small_dir, state, source_dir=src)
+    sales.run_sales_stream(spark, small_dir, state, source_dir=src, files_per_batch=1)
     # A stop, then a delivery that re-sends a slice of the lines.
     _land(lines.where(F.col("invoice_line_id") % 5 == 0), src, 1)
-    sales.run_sales_stream(spark, small_dir, state, source_dir=src)
+    sales.run_sales_stream(spark, small_dir, state, source_dir=src, files_per_batch=1)
     fact = build_star(Store(spark, small_dir)).fact_invoice_line.distinct()
     got = sales.stored_fact(spark, state)
     assert got.count() == got.select("invoice_line_id").distinct().count() == fact.count()
@@ -48,9 +48,9 @@ def test_landed_track_stream_loads_each_line_once(spark, small_dir, tmp_path):
     src, state = str(tmp_path / "src"), str(tmp_path / "state")
     landing = spark.read.parquet(os.path.join(small_dir, "landing_line.parquet"))
     _land(landing, src, 2)
-    landed.run_track_stream(spark, small_dir, state, source_dir=src)
+    landed.run_track_stream(spark, small_dir, state, source_dir=src, files_per_batch=1)
     _land(landing, src, 1)
-    landed.run_track_stream(spark, small_dir, state, source_dir=src)
+    landed.run_track_stream(spark, small_dir, state, source_dir=src, files_per_batch=1)
     want = loading.accepted_rows(loading.parsed_files(Store(spark, small_dir),
                                                       loading.TRACK_LAYOUT),
                                  loading.TRACK_LAYOUT)
@@ -108,3 +108,10 @@ def test_daily_sales_have_open_days_but_no_late_invoices(spark, tmp_path):
                                      spark.read.parquet(source).schema)
     assert {(str(r.day), r.invoices, float(r.revenue)) for r in found.collect()} == {
         ("2024-01-10", 1, 2.0), ("2024-06-10", 2, 4.0), ("2024-06-11", 1, 2.0)}
+
+
+def test_small_files_share_a_batch(spark, small_dir, tmp_path):
+    src, state = str(tmp_path / "src"), str(tmp_path / "state")
+    _land(Store(spark, small_dir).invoice_line, src, 3)
+    sales.run_sales_stream(spark, small_dir, state, source_dir=src)
+    assert spark.read.parquet(f"{state}/fact_invoice_line").select("batch_id").distinct().count() == 1

@@ -22,6 +22,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import LongType, StructField, StructType
 
 from tunestar.folders import path_exists, remove_own_folder
@@ -30,6 +31,7 @@ from tunestar.plans.star import STAR_TABLES, build_fact, build_star, star_sql
 from tunestar.session import state_dir
 from tunestar.sources.tables import Store, stream_pattern, table_path
 
+BATCH_BYTES = 256 << 20
 DIMENSIONS = [t for t in STAR_TABLES if t != "fact_invoice_line"]
 
 
@@ -44,6 +46,14 @@ def store_dimensions(spark: SparkSession, data_dir: str, state: str) -> dict[str
     return {name: spark.read.parquet(f"{state}/dims/{name}") for name in DIMENSIONS}
 
 
+def in_batches(reader: DataStreamReader, files: int | None = None) -> DataStreamReader:
+    """Batches of that many files, or of 256 MiB of whole files.
+
+    A batch has a fixed cost, so many small files are best taken together.
+    """
+    return reader.option("maxFilesPerTrigger", files) if files else reader.option("maxBytesPerTrigger", BATCH_BYTES)
+
+
 def _write_partition(df: DataFrame, path: str, batch_id: int) -> None:
     (df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -92,16 +102,16 @@ def sales_batch_writer(spark: SparkSession, dims: dict[str, DataFrame], state: s
 
 
 def run_sales_stream(spark: SparkSession, data_dir: str, state: str,
-                     source_dir: str | None = None, files_per_batch: int = 1) -> None:
+                     source_dir: str | None = None, files_per_batch: int | None = None) -> None:
     """Process every invoice-line file available now, then stop.
 
     ``source_dir`` is a folder of invoice-line Parquet files (default: the
-    store's invoice_line table); each trigger takes ``files_per_batch`` files.
+    store's invoice_line table); see :func:`in_batches` for the size of a batch.
     Rerunning resumes from the checkpoint and picks up files landed since.
     """
     dims = store_dimensions(spark, data_dir, state)
     schema = spark.read.parquet(table_path(data_dir, "invoice_line")).schema
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    reader = in_batches(spark.readStream.schema(schema), files_per_batch)
     if source_dir is None:
         stream = reader.parquet(stream_pattern(data_dir, "invoice_line"))
     else:
