@@ -20,7 +20,7 @@ from tunestar.sources.landed import (
     TRACK_LAYOUT, accepted_rows, landed_data_lines, parse_lines, rejected_lines,
 )
 from tunestar.sources.tables import stream_pattern, table_path
-from tunestar.streaming.sales import _earlier, _write_partition, stream_state
+from tunestar.streaming.sales import _earlier, _write_partition, in_batches, stream_state
 
 
 def track_batch_writer(spark: SparkSession, state: str):
@@ -46,10 +46,10 @@ def track_batch_writer(spark: SparkSession, state: str):
 
 
 def run_track_stream(spark: SparkSession, data_dir: str, state: str,
-                     source_dir: str | None = None, files_per_batch: int = 1) -> None:
+                     source_dir: str | None = None, files_per_batch: int | None = None) -> None:
     """Load every landed-line file available now, then stop; rerun to resume."""
     schema = spark.read.parquet(table_path(data_dir, "landing_line")).schema
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    reader = in_batches(spark.readStream.schema(schema), files_per_batch)
     stream = (reader.parquet(stream_pattern(data_dir, "landing_line"))
               if source_dir is None else reader.parquet(source_dir))
     (stream.writeStream.foreachBatch(track_batch_writer(spark, state))
