@@ -64,3 +64,8 @@ def test_several_tasks_share_the_lines_of_one_clock_time(spark, plain_shuffles):
                                      ids.withColumn("invoice_date", midnight))
     met = lines.join(dealt, ["__tod", "__part"])
     assert met.count() == 400 and met.select(F.spark_partition_id()).distinct().count() > 1
+
+
+def test_repeated_track_ids_are_not_broadcast(spark):
+    lines = spark.range(20).select(F.col("id").alias("invoice_id"), F.lit(1).cast("long").alias("track_id"))
+    assert "Broadcast" not in plan_of(star.lines_of_known_tracks(lines, spark.range(3).withColumnRenamed("id", "track_id")))
