@@ -69,3 +69,12 @@ def test_several_tasks_share_the_lines_of_one_clock_time(spark, plain_shuffles):
 def test_repeated_track_ids_are_not_broadcast(spark):
     lines = spark.range(20).select(F.col("id").alias("invoice_id"), F.lit(1).cast("long").alias("track_id"))
     assert "Broadcast" not in plan_of(star.lines_of_known_tracks(lines, spark.range(3).withColumnRenamed("id", "track_id")))
+
+
+def test_few_lines_that_repeat_often_still_have_several_tasks(spark):
+    ids = spark.range(200).select(F.col("id").alias("invoice_id"), F.col("id").alias("invoice_line_id"))
+    times = spark.createDataFrame([("00:00:00", 1), ("00:00:00", 2)], "__tod string, time_id long")
+    lines, dealt = star.spread_times(ids.withColumn("__tod", F.lit("00:00:00")), times, ids.withColumn(
+        "invoice_date", F.lit("2024-01-01 00:00:00").cast("timestamp_ntz")))
+    met = lines.join(dealt, ["__tod", "__part"])
+    assert met.count() == 400 and met.select(F.spark_partition_id()).distinct().count() > 8
