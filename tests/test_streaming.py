@@ -115,3 +115,5 @@ def test_small_files_share_a_batch(spark, small_dir, tmp_path):
     _land(Store(spark, small_dir).invoice_line, src, 3)
     sales.run_sales_stream(spark, small_dir, state, source_dir=src)
     assert spark.read.parquet(f"{state}/fact_invoice_line").select("batch_id").distinct().count() == 1
+    # The rows are written straight into the batch's partition, not to a copy first.
+    assert not (tmp_path / "state" / "batches").exists()

@@ -6,8 +6,8 @@ One streaming query reads invoice lines and, per micro-batch:
    stream starts) exactly as the batch fact build does;
 2. keeps one row per invoice_line_id that no earlier batch stored (an
    anti-join against the stored fact of batches before this one);
-3. writes those rows, and the batch's monthly and per-country sums, into
-   partitions named by the batch id.
+3. writes those rows into a partition named by the batch id, and from there
+   the batch's monthly and per-country sums into such partitions.
 
 A replayed batch (after a stop between its writes and its commit) rewrites
 its own partitions whole and compares only against earlier batches, so no
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import LongType, StructField, StructType
 
-from tunestar.folders import path_exists, remove_own_folder
+from tunestar.folders import path_exists
 from tunestar.plans.reports import amount
 from tunestar.plans.star import STAR_TABLES, build_fact, build_star, star_sql
 from tunestar.session import state_dir
@@ -54,10 +54,11 @@ def in_batches(reader: DataStreamReader, files: int | None = None) -> DataStream
     return reader.option("maxFilesPerTrigger", files) if files else reader.option("maxBytesPerTrigger", BATCH_BYTES)
 
 
-def _write_partition(df: DataFrame, path: str, batch_id: int) -> None:
-    (df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id").parquet(path))
+def _write_partition(df: DataFrame, path: str, batch_id: int) -> DataFrame:
+    """Write a batch's rows as one partition and read them back."""
+    partition = f"{path}/batch_id={batch_id}"
+    df.write.mode("overwrite").parquet(partition)
+    return df.sparkSession.read.schema(df.schema).parquet(partition)
 
 
 def _earlier(rows: DataFrame, path: str, batch_id: int) -> DataFrame | None:
@@ -78,14 +79,7 @@ def sales_batch_writer(spark: SparkSession, dims: dict[str, DataFrame], state: s
         earlier = _earlier(fact, fact_path, batch_id)
         if earlier is not None:
             fact = fact.join(earlier.select("invoice_line_id"), "invoice_line_id", "left_anti")
-        fresh_path = f"{state}/batches/{batch_id}-{uuid.uuid4().hex}"
-        fact.write.mode("overwrite").parquet(fresh_path)
-        try:
-            fresh = spark.read.parquet(fresh_path)
-            _write_partition(fresh, fact_path, batch_id)
-            _write_reports(fresh, batch_id)
-        finally:
-            remove_own_folder(spark, fresh_path)
+        _write_reports(_write_partition(fact, fact_path, batch_id), batch_id)
 
     def _write_reports(fresh: DataFrame, batch_id: int) -> None:
         monthly = (fresh.groupBy("date_id").agg(F.sum(amount()).alias("amount"))
