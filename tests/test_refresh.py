@@ -117,6 +117,13 @@ def test_monthly_loading_goes_on_where_a_run_stopped(spark, small_dir, tmp_path)
     assert counts["dim_customer"] == build_star(Store(spark, small_dir)).dim_customer.count()
 
 
+def test_months_share_one_look_at_the_tracks(spark, small_dir, tmp_path, monkeypatch):
+    calls, look = [], refresh.lines_of_known_tracks
+    monkeypatch.setattr(refresh, "lines_of_known_tracks", lambda *given: calls.append(1) or look(*given))
+    refresh.incremental_monthly_refresh(spark, small_dir, str(tmp_path / "state"), max_months=2)
+    assert len(calls) == 1
+
+
 def test_only_the_months_asked_for_are_read(spark, small_dir):
     database = f"t_months_{uuid.uuid4().hex[:8]}"
     star = build_star(Store(spark, small_dir))
