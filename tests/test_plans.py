@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tunestar.plans import market, reports, star
+from tunestar.sources.tables import Store
 
 
 def plan_of(frame) -> str:
@@ -50,6 +51,13 @@ def plain_shuffles(spark):
         spark.conf.set(key, value)
 
 
+def test_lines_are_not_sorted_to_find_their_invoices_and_tracks(spark, small_dir, plain_shuffles):
+    store = Store(spark, small_dir)
+    sold = star.build_star(store).sold_lines
+    for found in (sold, star.lines_of_known_tracks(store.invoice_line, store.track)):
+        assert "ShuffledHashJoin" in plan_of(found) and "SortMergeJoin" not in plan_of(found)
+
+
 def test_several_tasks_share_the_lines_of_one_track(spark, plain_shuffles):
     lines = spark.range(200).select(F.col("id").alias("invoice_id"), F.lit(1).cast("long").alias("track_id"))
     known = star.lines_of_known_tracks(lines, spark.createDataFrame([(1,)], "track_id long"))
