@@ -7,6 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from tunestar.operators.quality import flag_known
 from tunestar.plans import market, reports, star
 from tunestar.sources.tables import Store
 
@@ -58,6 +59,13 @@ def test_lines_are_not_sorted_to_find_their_invoices_and_tracks(spark, small_dir
         assert "ShuffledHashJoin" in plan_of(found) and "SortMergeJoin" not in plan_of(found)
 
 
+def test_rows_are_not_sorted_to_flag_known_keys(spark, plain_shuffles):
+    rows = spark.createDataFrame([(1,), (1,), (2,), (None,)], "a long")
+    flagged = flag_known(rows, "a", spark.createDataFrame([(1,), (1,), (None,)], "b long"), "b", "known")
+    assert "SortMergeJoin" not in plan_of(flagged)
+    assert sorted(flagged.collect(), key=str) == [(1, True), (1, True), (2, False), (None, False)]
+
+
 def test_several_tasks_share_the_lines_of_one_track(spark, plain_shuffles):
     lines = spark.range(200).select(F.col("id").alias("invoice_id"), F.lit(1).cast("long").alias("track_id"))
     known = star.lines_of_known_tracks(lines, spark.createDataFrame([(1,)], "track_id long"))

@@ -81,8 +81,14 @@ def orphans(child: DataFrame, child_table: str, fk: str, parent: DataFrame,
                     F.col("child_rows").cast("bigint")))
 
 
-def flag_known(df: DataFrame, column: str, keys: DataFrame, key: str, flag: str) -> DataFrame:
-    """Add boolean ``flag``: whether ``column`` matches some ``key`` of ``keys``."""
+def flag_known(df: DataFrame, column: str, keys: DataFrame, key: str, flag: str, many: bool = True) -> DataFrame:
+    """Add boolean ``flag``: whether ``column`` matches some ``key`` of ``keys``.
+
+    ``many`` says that ``keys`` grows with the data. Tasks then hold their keys in a hash
+    table, so the rows need no sorting. Otherwise Spark chooses, and can broadcast the keys.
+    """
     marks = keys.select(F.col(key).alias("__k")).distinct().withColumn(flag, F.lit(True))
+    if many:
+        marks = marks.hint("shuffle_hash")
     return (df.join(marks, df[column] == F.col("__k"), "left")
             .drop("__k").fillna(False, subset=[flag]))
