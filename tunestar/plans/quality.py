@@ -23,6 +23,9 @@ from tunestar.sources.specs import (
 )
 from tunestar.sources.tables import Store
 
+# Tables that stay small however much is sold.
+LOOKUP_TABLES = {"genre", "media_type", "playlist", "employee"}
+
 
 def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
@@ -55,7 +58,7 @@ def _orphan_flag(store: Store, table: str) -> tuple[DataFrame, str]:
     flags = []
     for i, (c, fk, p, pk) in enumerate(fk for fk in FOREIGN_KEYS if fk[0] == table):
         flag = f"__known_{i}"
-        df = flag_known(df, fk, store.table(p), pk, flag)
+        df = flag_known(df, fk, store.table(p), pk, flag, many=p not in LOOKUP_TABLES)
         flags.append((fk, flag))
     cond = F.lit(False)
     for fk, flag in flags:
