@@ -267,20 +267,25 @@ class Learner:
             self._step(hashed[:, start:start + _STEP], number[start:start + _STEP], classes)
 
     def _step(self, hashed: np.ndarray, number: np.ndarray, classes: Classes) -> None:
-        touched = []
+        touched, pair = [], np.arange(PARTS_OF_CLASS // 2)
         for at, rows, part, chances in choices(hashed, number, classes, self.weights):
             slope = -np.exp(chances)
             slope[np.arange(len(at)), part] += 1
+            # Complex numbers add up two slopes at a time.
+            pairs = slope.view(np.complex64).ravel()
             for row in rows:
-                cells = (row[:, None] * PARTS_OF_CLASS + np.arange(PARTS_OF_CLASS)).ravel()
-                np.add.at(self.slopes.reshape(-1), cells, slope.ravel())
+                cells = (row[:, None] * len(pair) + pair).ravel()
+                np.add.at(self.slopes.view(np.complex64).reshape(-1), cells, pairs)
             touched.append(rows.ravel())
         uses = np.bincount(np.concatenate(touched), minlength=len(self.uses))
-        used = np.flatnonzero(uses)
-        slope = self.slopes[used]
-        self.slopes[used] = 0
-        self.squares[used] += slope ** 2
-        self.weights[used] += LEARNING_RATE * slope / np.sqrt(self.squares[used])
+        every = np.flatnonzero(uses)
+        for start in range(0, len(every), _TOGETHER // 2):
+            used = every[start:start + _TOGETHER // 2]
+            slope, squares = self.slopes.take(used, axis=0), self.squares.take(used, axis=0)
+            squares += slope * slope
+            self.slopes[used] = 0
+            self.squares[used] = squares
+            self.weights[used] += LEARNING_RATE * slope / np.sqrt(squares)
         self.uses += uses
 
 
